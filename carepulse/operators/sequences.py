@@ -44,16 +44,16 @@ def with_neighbor(df: DataFrame, key: str, time: str, tiebreak: str, cols: Seque
     )
     edge = F.min if ahead else F.max
     summary = base.groupBy(key, _B).agg(
-        edge(F.struct(F.col(time), F.col(tiebreak), *[F.col(c) for c in cols])).alias("_edge"))
+        edge(F.struct(F.col(time).alias("_t"), F.col(tiebreak).alias("_k"),
+                      *[F.col(c).alias(f"_c{i}") for i, c in enumerate(cols)])).alias("_edge"))
     w_days = Window.partitionBy(key).orderBy(_B)
     summary = summary.select(key, _B, shift(F.col("_edge")).over(w_days).alias("_across"))
     out = base.join(summary, [key, _B], "left")
     inside = F.coalesce(F.col("_in_exists"), F.lit(False))
-    new_cols = [F.when(inside, F.col(f"_in_{c}")).otherwise(F.col(f"_across.{c}")).alias(f"{prefix}{c}")
-                for c in cols]
+    new_cols = [F.when(inside, F.col(f"_in_{c}")).otherwise(F.col(f"_across._c{i}")).alias(f"{prefix}{c}")
+                for i, c in enumerate(cols)]
     exists = (inside | F.col("_across").isNotNull()).alias(f"{prefix}exists")
-    keep = [c for c in df.columns]
-    return out.select(*keep, *new_cols, exists)
+    return out.select(*df.columns, *new_cols, exists)
 
 
 def running_totals(df: DataFrame, key: str, time: str, tiebreak: str,
