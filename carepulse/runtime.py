@@ -43,3 +43,21 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one input location, so a rerun resumes or replaces its own output."""
     digest = hashlib.sha1(os.path.abspath(source).encode() if "://" not in source else source.encode())
     return f"{shared_dir(spark)}/{job}/{digest.hexdigest()[:16]}"
+
+
+def _status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any file system the cluster can read."""
+    return _status(spark, path) is not None
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file (rather than a folder of part files)."""
+    status = _status(spark, path)
+    return status is not None and status.isFile()
