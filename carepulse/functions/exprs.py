@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-
 def as_date(value: "dt.date | str") -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()

@@ -19,7 +19,10 @@ from carepulse.plans.common import REPORT_DATE, people
 from carepulse.sources.tables import Tables
 
 Source = "str | Tables"
-ZERO_MONEY = F.lit(0).cast(T.DecimalType(38, 2))
+
+
+def _zero_money():
+    return F.lit(0).cast(T.DecimalType(38, 2))
 
 
 # --- revenue -------------------------------------------------------------------------------------------
@@ -55,7 +58,7 @@ def trailing_revenue(spark: SparkSession, source: Source, as_of=REPORT_DATE, mon
     per_month = (window.groupBy(F.trunc("invoice_date", "month").alias("month_start"))
                  .agg(F.sum("total_amount").alias("revenue")))
     return (calendar.join(per_month, "month_start", "left")
-            .select("month_start", F.coalesce(money(F.col("revenue")), ZERO_MONEY).alias("revenue"))
+            .select("month_start", F.coalesce(money(F.col("revenue")), _zero_money()).alias("revenue"))
             .orderBy("month_start"))
 
 
@@ -87,7 +90,7 @@ def largest_bills(spark: SparkSession, source: Source, n: int = 50) -> DataFrame
     return (people(t, "patient", "patient_name", "skip")
             .join(totals, "patient_id", "left").join(lines, "patient_id", "left")
             .select("patient_id", "patient_name",
-                    F.coalesce(money(F.col("_total")), ZERO_MONEY).alias("total_billing_amount"),
+                    F.coalesce(money(F.col("_total")), _zero_money()).alias("total_billing_amount"),
                     F.coalesce(F.col("_lines"), F.lit(0)).cast(T.LongType()).alias("no_of_invoice_line"))
             .orderBy(F.col("total_billing_amount").desc(), F.col("patient_id").asc())
             .limit(n))
@@ -114,7 +117,7 @@ def patient_balances(spark: SparkSession, source: Source) -> DataFrame:
     """Amount still due per patient over all invoices (total minus paid), zero and negative included."""
     t = Tables.of(spark, source)
     return (people(t, "patient", "patient_name", "skip").join(_due(t), "patient_id", "left")
-            .select("patient_id", "patient_name", F.coalesce(money(F.col("_due")), ZERO_MONEY).alias("total_due"))
+            .select("patient_id", "patient_name", F.coalesce(money(F.col("_due")), _zero_money()).alias("total_due"))
             .orderBy(F.col("total_due").desc(), "patient_id"))
 
 
@@ -185,8 +188,8 @@ def billing_year_over_year(spark: SparkSession, source: Source, year: int = 2025
         F.sum(F.when(d >= F.lit(cur_start), F.col("total_amount"))).alias("_cur"))
     return (people(t, "patient", "patient_name", "strict").join(per_patient, "patient_id", "left")
             .select("patient_id", "patient_name",
-                    F.coalesce(money(F.col("_prev")), ZERO_MONEY).alias("previous_year_bill"),
-                    F.coalesce(money(F.col("_cur")), ZERO_MONEY).alias("current_year_bill"))
+                    F.coalesce(money(F.col("_prev")), _zero_money()).alias("previous_year_bill"),
+                    F.coalesce(money(F.col("_cur")), _zero_money()).alias("current_year_bill"))
             .orderBy("patient_id"))
 
 

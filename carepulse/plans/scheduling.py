@@ -427,3 +427,58 @@ def monthly_distinct_patients_approx(spark: SparkSession, source: Source, rsd: f
             .agg(F.count(F.lit(1)).alias("appointments"),
                  F.approx_count_distinct("patient_id", rsd).cast(T.DoubleType()).alias("distinct_patients"))
             .orderBy("month_start"))
+
+
+# --- scorecard -----------------------------------------------------------------------------------------
+
+def doctor_scorecard(spark: SparkSession, source: Source) -> DataFrame:
+    """One workload and outcome profile per doctor: appointments by outcome, patients, stays, orders.
+
+    Every source contributes per-doctor partial rows to a single stacked aggregate, so all measures come
+    from one shuffle on the doctor id rather than one join per table. The doctor rows are in the stack as
+    well, which keeps exactly the doctors of the doctor table.
+    """
+    t = Tables.of(spark, source)
+    measures = ["appointments", "completed", "cancelled", "no_shows", "admissions", "prescriptions", "lab_orders"]
+    zero = F.lit(0).cast(T.LongType())
+    one = F.lit(1).cast(T.LongType())
+
+    def part(df: DataFrame, doctor: str, reg=F.lit(False), name=F.lit(None).cast(T.StringType()),
+             patient=F.lit(None).cast(T.LongType()), **values) -> DataFrame:
+        return df.select(F.col(doctor).alias("doctor_id"), reg.alias("_reg"), name.alias("_name"),
+                         patient.alias("_patient"), *[values.get(m, zero).alias(m) for m in measures])
+
+    status = F.col("status")
+    stacked = (part(people(t, "doctor", "_dn", "skip"), "doctor_id", reg=F.lit(True), name=F.col("_dn"))
+               .unionByName(part(t.appointment, "doctor_id", patient=F.col("patient_id"), appointments=one,
+                                 completed=(status == "Completed").cast(T.LongType()),
+                                 cancelled=(status == "Cancelled").cast(T.LongType()),
+                                 no_shows=(status == "No-Show").cast(T.LongType())))
+               .unionByName(part(t.admission, "doctor_id", admissions=one))
+               .unionByName(part(t.prescription, "doctor_id", prescriptions=one))
+               .unionByName(part(t.lab_result, "ordered_by", lab_orders=one)))
+    agg = (stacked.where(F.col("doctor_id").isNotNull()).groupBy("doctor_id")
+           .agg(F.bool_or("_reg").alias("_reg"), F.max("_name").alias("doctor_name"),
+                *[F.coalesce(F.sum(m), zero).alias(m) for m in measures],
+                F.count_distinct("_patient").alias("distinct_patients")))
+    return agg.where(F.col("_reg")).select(
+        "doctor_id", "doctor_name", "appointments", "completed", "cancelled", "no_shows", "distinct_patients",
+        "admissions", "prescriptions", "lab_orders")
+
+
+DOCTOR_SCORECARD_SQL = """
+WITH ap AS (SELECT doctor_id, count(*) AS n, count(*) FILTER (WHERE status = 'Completed') AS done,
+                   count(*) FILTER (WHERE status = 'Cancelled') AS cancelled,
+                   count(*) FILTER (WHERE status = 'No-Show') AS no_shows, count(DISTINCT patient_id) AS patients
+            FROM (SELECT DISTINCT * FROM appointment) x GROUP BY 1),
+ad AS (SELECT doctor_id, count(*) AS n FROM admission GROUP BY 1),
+pr AS (SELECT doctor_id, count(*) AS n FROM prescription GROUP BY 1),
+lo AS (SELECT ordered_by AS doctor_id, count(*) AS n FROM (SELECT DISTINCT * FROM lab_result) x GROUP BY 1)
+SELECT d.doctor_id, concat_ws(' ', d.first_name, d.last_name) AS doctor_name, coalesce(ap.n, 0)::BIGINT AS appointments,
+       coalesce(ap.done, 0)::BIGINT AS completed, coalesce(ap.cancelled, 0)::BIGINT AS cancelled,
+       coalesce(ap.no_shows, 0)::BIGINT AS no_shows, coalesce(ap.patients, 0)::BIGINT AS distinct_patients,
+       coalesce(ad.n, 0)::BIGINT AS admissions, coalesce(pr.n, 0)::BIGINT AS prescriptions,
+       coalesce(lo.n, 0)::BIGINT AS lab_orders
+FROM doctor d LEFT JOIN ap USING (doctor_id) LEFT JOIN ad USING (doctor_id) LEFT JOIN pr USING (doctor_id)
+     LEFT JOIN lo USING (doctor_id)
+"""

@@ -78,3 +78,17 @@ def ingest_clinical_extract(spark: SparkSession, source: str, target: str | None
     target = target or job_dir(spark, "clinical_extract", source)
     ingest_tables(spark, source, target)
     return ingest_report(spark, source, target)
+
+
+def _ingest_counts_sql(name: str) -> str:
+    key = primary_key(name)
+    return (f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name})::BIGINT AS rows_read, "
+            f"(SELECT count(*) FROM (SELECT {key} FROM (SELECT DISTINCT * FROM {name}) d WHERE {key} IS NOT NULL "
+            f"GROUP BY {key} HAVING count(*) = 1) g)::BIGINT AS rows_loaded, "
+            f"((SELECT count(*) FROM (SELECT DISTINCT * FROM {name}) d) - (SELECT count(*) FROM (SELECT {key} FROM "
+            f"(SELECT DISTINCT * FROM {name}) d WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) = 1) g))::BIGINT "
+            f"AS rows_quarantined")
+
+
+# The counts the ingestion reports, computed directly from the raw tables.
+INGEST_CLINICAL_EXTRACT_SQL = "\nUNION ALL\n".join(_ingest_counts_sql(name) for name in TABLE_NAMES)

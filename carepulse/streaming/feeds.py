@@ -77,6 +77,13 @@ def appointment_feed_daily_counts(spark: SparkSession, source: str, output: str
     return _read_result(spark, output, result)
 
 
+# The final table equals this batch count over the whole feed.
+APPOINTMENT_FEED_DAILY_COUNTS_SQL = """
+SELECT CAST(appt_datetime AS DATE) AS appt_date, status, count(DISTINCT appointment_id)::BIGINT AS bookings
+FROM appointment GROUP BY 1, 2
+"""
+
+
 def latest_results(feed: DataFrame) -> DataFrame:
     """Latest released result per (patient, test): latest result time, ties to the larger result id.
 
@@ -104,3 +111,12 @@ def lab_result_latest_stream(spark: SparkSession, source: str, output: str | Non
     if not available_now:
         return query
     return _read_result(spark, output, result)
+
+
+# The final table equals this batch pick over the whole feed.
+LAB_RESULT_LATEST_STREAM_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY patient_id, lab_test_id
+                                        ORDER BY result_date DESC, lab_result_id DESC) AS rn
+           FROM lab_result WHERE patient_id IS NOT NULL AND lab_test_id IS NOT NULL AND result_date IS NOT NULL)
+SELECT patient_id, lab_test_id, lab_result_id, result_value, units, result_date FROM r WHERE rn = 1
+"""
