@@ -97,6 +97,18 @@ def day_diff(later: Column | str, earlier: Column | str) -> Column:
     return F.datediff(F.to_date(a), F.to_date(b))
 
 
+def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
+    """Exact elapsed seconds (six decimals) from ``start`` to ``end``, independent of the session time zone.
+
+    Subtracting two zone-free timestamps gives a day-time interval, which casts exactly to seconds.
+    ``timestamp_diff`` is avoided: on zone-free columns it shifts by an hour across daylight-saving changes
+    of the session zone.
+    """
+    a = F.col(start) if isinstance(start, str) else start
+    b = F.col(end) if isinstance(end, str) else end
+    return (b - a).cast(T.DecimalType(38, 6))
+
+
 # --- exact arithmetic ----------------------------------------------------------------------------------
 
 def exact_mean(values: Column | str, scale: int) -> Column:

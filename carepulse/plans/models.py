@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carepulse.functions.exprs import as_date, midnight
+from carepulse.functions.exprs import as_date, elapsed_seconds, midnight
 from carepulse.operators.sequences import running_totals, with_neighbor
 from carepulse.plans.common import REPORT_DATE
 from carepulse.runtime import shared_dir
@@ -92,7 +92,7 @@ def no_show_model(spark: SparkSession, source: Source, cutoff=dt.date(2025, 5, 1
     in_score = (F.col("appt_datetime") >= start) & (F.col("appt_datetime") < end) & F.col("created_at").isNotNull()
     rows = labelled.where(in_train | in_score).withColumn("_in_train", in_train)
     rows = rows.join(_patient_history(appts, rows), "appointment_id", "left")
-    lead_hours = F.timestamp_diff("HOUR", F.col("created_at"), F.col("appt_datetime"))
+    lead_hours = F.floor(elapsed_seconds("created_at", "appt_datetime") / 3600)
     rows = rows.select(
         "appointment_id", "label", "_in_train", "doctor_id",
         F.coalesce(F.split(F.col("reason"), " - ").getItem(0), F.lit("")).alias("reason_group"),
@@ -162,7 +162,7 @@ def readmission_features(t: Tables, as_of=REPORT_DATE, within_days: int = 30) ->
                     .alias("age_years"),
                     F.col("dob").isNull().cast(T.DoubleType()).alias("no_age"),
                     F.col("prior_stays").cast(T.DoubleType()).alias("prior_stays"),
-                    (F.timestamp_diff("HOUR", F.col("admit_date"), F.col("discharge_date")) / 24.0)
+                    (elapsed_seconds("admit_date", "discharge_date").cast(T.DoubleType()) / 86_400)
                     .alias("stay_days"),
                     F.coalesce("treatments", F.lit(0.0)).alias("treatments"),
                     F.coalesce("treatment_cost", F.lit(0.0)).alias("treatment_cost"),

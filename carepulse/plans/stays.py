@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carepulse.functions.exprs import add_months, as_date, day_diff, midnight, midnight_after
+from carepulse.functions.exprs import add_months, as_date, day_diff, elapsed_seconds, midnight, midnight_after
 from carepulse.operators.sequences import segment_positions, with_neighbor
 from carepulse.plans.common import REPORT_DATE, people, registered
 from carepulse.sources.tables import Tables
@@ -21,12 +21,8 @@ from carepulse.sources.tables import Tables
 Source = "str | Tables"
 _ADMISSION_COLS = ["admission_id", "patient_id", "admit_date", "discharge_date", "doctor_id", "room_id",
                    "admit_reason", "status"]
-_MICROS_PER_DAY = 86_400_000_000
-_MICROS_PER_HOUR = 3_600_000_000
-
-
-def _micros(start, end):
-    return F.timestamp_diff("MICROSECOND", start, end)
+_SECONDS_PER_DAY = 86_400
+_SECONDS_PER_HOUR = 3_600
 
 
 # --- length of stay ------------------------------------------------------------------------------------
@@ -34,17 +30,18 @@ def _micros(start, end):
 def length_of_stay_by_department(spark: SparkSession, source: Source, as_of=REPORT_DATE) -> DataFrame:
     """Mean stay in fractional days per department of the admitting doctor; open stays end at ``as_of``.
 
-    Elapsed microseconds are summed as decimals per doctor first (no overflow, no rounding), then per
+    Exact elapsed seconds are summed as decimals per doctor first (no overflow, no rounding), then per
     department, and divided once.
     """
     t = Tables.of(spark, source)
     end = F.coalesce(F.col("discharge_date"), midnight(as_of))
-    stay = _micros(F.col("admit_date"), end).cast(T.DecimalType(38, 0))
+    stay = elapsed_seconds(F.col("admit_date"), end)
     per_doctor = (t.admission.where(F.col("doctor_id").isNotNull()).groupBy("doctor_id")
-                  .agg(F.sum(stay).alias("_micros"), F.count(stay).alias("_n")))
+                  .agg(F.sum(stay).alias("_seconds"), F.count(stay).alias("_n")))
     per_dept = (per_doctor.join(t.doctor.select("doctor_id", "dept_id"), "doctor_id", "inner")
-                .groupBy("dept_id").agg(F.sum("_micros").alias("_micros"), F.sum("_n").alias("_n")))
-    avg = F.when(F.col("_n") > 0, F.col("_micros").cast(T.DoubleType()) / (F.col("_n") * F.lit(_MICROS_PER_DAY)))
+                .groupBy("dept_id").agg(F.sum("_seconds").alias("_seconds"), F.sum("_n").alias("_n")))
+    avg = F.when(F.col("_n") > 0,
+                 F.col("_seconds").cast(T.DoubleType()) / (F.col("_n") * F.lit(_SECONDS_PER_DAY)))
     return (t.department.select("dept_id", "name").join(per_dept, "dept_id", "inner")
             .select("dept_id", "name", avg.alias("avg_stay")).orderBy("dept_id"))
 
@@ -66,7 +63,7 @@ def length_of_stay_quantiles(spark: SparkSession, source: Source, accuracy: int
     t = Tables.of(spark, source)
     closed = t.admission.where(F.col("admit_date").isNotNull() & F.col("discharge_date").isNotNull()
                                & (F.col("discharge_date") >= F.col("admit_date")))
-    hours = _micros(F.col("admit_date"), F.col("discharge_date")).cast(T.DoubleType()) / _MICROS_PER_HOUR
+    hours = elapsed_seconds("admit_date", "discharge_date").cast(T.DoubleType()) / _SECONDS_PER_HOUR
     with_ward = closed.select("room_id", hours.alias("_h")).join(t.room.select("room_id", "ward"), "room_id", "left")
     q = F.percentile_approx("_h", [0.5, 0.9], accuracy)
     return (with_ward.groupBy("ward").agg(F.count(F.lit(1)).alias("stays"), q.alias("_q"))
