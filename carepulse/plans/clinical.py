@@ -179,7 +179,7 @@ WHERE r.start_date <= DATE '2025-11-15' AND r.end_date >= DATE '2025-11-15'
 # --- lab tests -----------------------------------------------------------------------------------------
 
 def _test_volume(t: Tables, keep) -> DataFrame:
-    counts = count_by(t.lab_result, "lab_test_id", "no_of_lab_tests")
+    counts = count_by(t.table("lab_result", "lab_test_id"), "lab_test_id", "no_of_lab_tests")
     return (t.lab_test.select("lab_test_id", "test_code").join(counts, "lab_test_id", "inner")
             .where(keep(F.col("no_of_lab_tests"))).orderBy("lab_test_id"))
 
@@ -216,7 +216,9 @@ def _as_dates(df: DataFrame) -> DataFrame:
 def patient_lab_results(spark: SparkSession, source: Source) -> DataFrame:
     """Every lab result of every registered patient, with its dates (all results, not only the latest)."""
     t = Tables.of(spark, source)
-    return _as_dates(t.lab_result.join(people(t, "patient", "patient_name", "strict"), "patient_id", "inner")
+    results = t.table("lab_result", "patient_id", "lab_test_id", "sample_taken", "result_value", "units",
+                      "result_date")
+    return _as_dates(results.join(people(t, "patient", "patient_name", "strict"), "patient_id", "inner")
                      ).orderBy("patient_id", "lab_result_id")
 
 

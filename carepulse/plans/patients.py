@@ -59,7 +59,7 @@ def _visits(t: Tables, start, end, end_inclusive: bool) -> DataFrame:
         upper = F.col(c) <= end if end_inclusive else F.col(c) < end
         return (F.col(c) >= start) & upper
 
-    appts = (t.appointment.where(within("appt_datetime") & F.col("patient_id").isNotNull())
+    appts = (t.table("appointment", "patient_id", "appt_datetime").where(within("appt_datetime") & F.col("patient_id").isNotNull())
              .select("patient_id", F.lit(1).alias("_a"), F.lit(0).alias("_d")))
     stays = (t.admission.where(within("admit_date") & F.col("patient_id").isNotNull())
              .select("patient_id", F.lit(0).alias("_a"), F.lit(1).alias("_d")))
@@ -120,7 +120,7 @@ FREQUENT_VISITORS_TRAILING_SQL = _frequent_sql(_TRAILING.format(c="appt_datetime
 def monthly_encounters(spark: SparkSession, source: Source) -> DataFrame:
     """Appointments plus admissions per 'MM-yyyy' month, for months present in both tables."""
     t = Tables.of(spark, source)
-    appts = (t.appointment.where(F.col("appt_datetime").isNotNull())
+    appts = (t.table("appointment", "appt_datetime").where(F.col("appt_datetime").isNotNull())
              .groupBy(month_year_label("appt_datetime").alias("month_year")).agg(F.count(F.lit(1)).alias("_a")))
     stays = (t.admission.where(F.col("admit_date").isNotNull())
              .groupBy(month_year_label("admit_date").alias("month_year")).agg(F.count(F.lit(1)).alias("_d")))
@@ -301,12 +301,12 @@ def patient_summary(spark: SparkSession, source: Source, as_of=REPORT_DATE) -> D
 
     one = F.lit(1).cast(T.LongType())
     stacked = (part(people(t, "patient", "_pname", "skip"), _reg=F.lit(True), _name=F.col("_pname"))
-               .unionByName(part(t.appointment, appointments=one,
+               .unionByName(part(t.table("appointment", "patient_id", "appt_datetime"), appointments=one,
                                  _visit=F.when(F.col("appt_datetime") < midnight_after(as_of),
                                                F.col("appt_datetime"))))
                .unionByName(part(t.admission, admissions=one, _visit=F.col("admit_date")))
                .unionByName(part(t.prescription, prescriptions=one))
-               .unionByName(part(t.lab_result, lab_results=one))
+               .unionByName(part(t.table("lab_result", "patient_id"), lab_results=one))
                .unionByName(part(t.invoice, invoices=one, _billed=F.col("total_amount"),
                                  _due=F.col("total_amount") - F.col("paid_amount"))))
     agg = (stacked.where(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(

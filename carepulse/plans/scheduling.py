@@ -42,7 +42,7 @@ def _busiest(t: Tables, appointments: DataFrame, n: int) -> DataFrame:
 def busiest_doctors(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
     """The ``n`` doctors with the most appointments of all time; doctors without any count as zero."""
     t = Tables.of(spark, source)
-    return _busiest(t, t.appointment, n)
+    return _busiest(t, t.table("appointment", "doctor_id"), n)
 
 
 BUSIEST_DOCTORS_SQL = """
@@ -60,7 +60,7 @@ def busiest_doctors_recent(spark: SparkSession, source: Source, as_of=REPORT_DAT
     """Busiest doctors over the ``months`` months up to and including ``as_of``."""
     t = Tables.of(spark, source)
     since = midnight(add_months(as_of, -months))
-    recent = t.appointment.where((F.col("appt_datetime") >= since)
+    recent = t.table("appointment", "doctor_id", "appt_datetime").where((F.col("appt_datetime") >= since)
                                  & (F.col("appt_datetime") < midnight_after(as_of)))
     return _busiest(t, recent, n)
 
@@ -85,7 +85,7 @@ def appointments_30_days_ahead(spark: SparkSession, source: Source, as_of=REPORT
                                days: int = 30) -> DataFrame:
     """Every appointment at least ``days`` days after ``as_of``, in time order."""
     t = Tables.of(spark, source)
-    return (t.appointment.where(F.col("appt_datetime") >= midnight_after(as_of, days))
+    return (t.table("appointment", *_APPT_COLS).where(F.col("appt_datetime") >= midnight_after(as_of, days))
             .select(*_APPT_COLS)
             .orderBy("appt_datetime", "appointment_id"))
 
@@ -101,7 +101,7 @@ def latest_upcoming_appointment(spark: SparkSession, source: Source, as_of=REPOR
                                 days: int = 30) -> DataFrame:
     """Each patient's latest appointment in the ``days`` days starting on ``as_of``."""
     t = Tables.of(spark, source)
-    window = t.appointment.where(F.col("patient_id").isNotNull()
+    window = t.table("appointment", *_APPT_COLS).where(F.col("patient_id").isNotNull()
                                  & (F.col("appt_datetime") >= midnight(as_of))
                                  & (F.col("appt_datetime") < midnight_after(as_of, days)))
     picked = latest_per_key(window, "patient_id", [F.col("appt_datetime"), F.col("appointment_id")],
@@ -124,7 +124,7 @@ SELECT patient_id, appointment_id, appt_datetime, reason, status FROM r WHERE rn
 def doctor_cancellation_ratio(spark: SparkSession, source: Source) -> DataFrame:
     """Completed and cancelled appointments per doctor, and cancelled per completed (status matched exactly)."""
     t = Tables.of(spark, source)
-    per_doctor = (t.appointment.where(F.col("doctor_id").isNotNull()).groupBy("doctor_id").agg(
+    per_doctor = (t.table("appointment", "doctor_id", "status").where(F.col("doctor_id").isNotNull()).groupBy("doctor_id").agg(
         F.count_if(F.col("status") == "Completed").alias("completed_appointments"),
         F.count_if(F.col("status") == "Cancelled").alias("cancelled_appointments")))
     out = people(t, "doctor", "doctor_name", "skip").join(per_doctor, "doctor_id", "left")
@@ -162,6 +162,10 @@ FROM r
 """
 
 
+def _booked(t: Tables) -> DataFrame:
+    return t.table("appointment", "doctor_id", "status", "appt_datetime")
+
+
 def _no_show(t: Tables, appointments: DataFrame) -> DataFrame:
     per_doctor = appointments.where(F.col("doctor_id").isNotNull()).groupBy("doctor_id").agg(
         F.count_if(F.col("status") == "No-Show").alias("no_show"),
@@ -175,7 +179,7 @@ def no_show_rates(spark: SparkSession, source: Source, as_of=REPORT_DATE, months
     """No-show rate per doctor since ``months`` months before ``as_of``, later bookings included."""
     t = Tables.of(spark, source)
     since = midnight(add_months(as_of, -months))
-    return _no_show(t, t.appointment.where(F.col("appt_datetime") >= since))
+    return _no_show(t, _booked(t).where(F.col("appt_datetime") >= since))
 
 
 NO_SHOW_RATES_SQL = """
@@ -192,7 +196,7 @@ def no_show_rates_past(spark: SparkSession, source: Source, as_of=REPORT_DATE, m
     """No-show rate per doctor over the ``months`` months up to and including ``as_of``."""
     t = Tables.of(spark, source)
     since = midnight(add_months(as_of, -months))
-    past = t.appointment.where((F.col("appt_datetime") >= since) & (F.col("appt_datetime") < midnight_after(as_of)))
+    past = _booked(t).where((F.col("appt_datetime") >= since) & (F.col("appt_datetime") < midnight_after(as_of)))
     return _no_show(t, past)
 
 
@@ -206,7 +210,7 @@ NO_SHOW_RATES_PAST_SQL = NO_SHOW_RATES_SQL.replace(
 def doctor_rank_in_department(spark: SparkSession, source: Source) -> DataFrame:
     """All-time appointment count per doctor and its rank within the doctor's department."""
     t = Tables.of(spark, source)
-    counts = count_by(t.appointment, "doctor_id", "total_app")
+    counts = count_by(t.table("appointment", "doctor_id"), "doctor_id", "total_app")
     docs = people(t, "doctor", "doctor_name", "skip", ("dept_id",)).join(counts, "doctor_id", "inner")
     return competition_rank(docs, ["dept_id"], [("total_app", True, False)], "dc_rank").select(
         "doctor_id", "doctor_name", "dept_id", "total_app", "dc_rank")
@@ -230,7 +234,7 @@ def doctor_schedule_gaps(spark: SparkSession, source: Source, over_days: int = 7
     pairs: a doctor's window then holds at most one row per day, however busy the doctor is.
     """
     t = Tables.of(spark, source)
-    days = (t.appointment.where(F.col("doctor_id").isNotNull() & F.col("appt_datetime").isNotNull())
+    days = (t.raw("appointment").where(F.col("doctor_id").isNotNull() & F.col("appt_datetime").isNotNull())
             .select("doctor_id", F.to_date("appt_datetime").alias("appt_date")).distinct())
     w = Window.partitionBy("doctor_id").orderBy("appt_date")
     pairs = days.select("doctor_id", "appt_date", F.lead("appt_date").over(w).alias("next_appt_date"))
@@ -260,7 +264,8 @@ def mean_schedule_gap(spark: SparkSession, source: Source) -> DataFrame:
     Consecutive gaps telescope to (last date - first date) / (n - 1), so no window is needed.
     """
     t = Tables.of(spark, source)
-    per_doctor = (t.appointment.where(F.col("doctor_id").isNotNull() & F.col("appt_datetime").isNotNull())
+    per_doctor = (t.table("appointment", "doctor_id", "appt_datetime")
+                  .where(F.col("doctor_id").isNotNull() & F.col("appt_datetime").isNotNull())
                   .groupBy("doctor_id").agg(F.count(F.lit(1)).alias("_n"),
                                             F.min("appt_datetime").alias("_first"),
                                             F.max("appt_datetime").alias("_last")))
@@ -293,7 +298,7 @@ def department_daily_week(spark: SparkSession, source: Source, as_of=REPORT_DATE
     ref = as_date(as_of)
     day = F.to_date("appt_datetime")
     slots = [F.count_if(day == F.lit(ref - dt.timedelta(days=6 - i))).alias(f"d{i}") for i in range(7)]
-    per_doctor = (t.appointment.where(F.col("doctor_id").isNotNull())
+    per_doctor = (t.table("appointment", "doctor_id", "appt_datetime").where(F.col("doctor_id").isNotNull())
                   .groupBy("doctor_id").agg(*slots))
     depts = t.department.select("dept_id", "name")
     per_dept = (per_doctor.join(t.doctor.select("doctor_id", "dept_id"), "doctor_id", "inner")
@@ -364,7 +369,8 @@ def zero_appointment_doctor_years(spark: SparkSession, source: Source, year: int
     See ``inactive_doctors`` for the useful question.
     """
     t = Tables.of(spark, source)
-    appts = t.appointment.select("doctor_id", "appointment_id", F.year("appt_datetime").alias("year"))
+    appts = t.table("appointment", "doctor_id", "appt_datetime").select(
+        "doctor_id", "appointment_id", F.year("appt_datetime").alias("year"))
     joined = people(t, "doctor", "doctor_name", "strict").join(appts, "doctor_id", "left")
     groups = joined.groupBy("doctor_id", "doctor_name", "year").agg(
         F.count("appointment_id").alias("no_of_appt"))
@@ -385,7 +391,7 @@ def inactive_doctors(spark: SparkSession, source: Source, year: int = 2024) -> D
     """Doctors with no appointment in ``year`` (including doctors with none at all)."""
     t = Tables.of(spark, source)
     start, end = _year_bounds(year)
-    active = t.appointment.where((F.col("appt_datetime") >= start) & (F.col("appt_datetime") < end)
+    active = t.raw("appointment").where((F.col("appt_datetime") >= start) & (F.col("appt_datetime") < end)
                                  & F.col("doctor_id").isNotNull()).select("doctor_id")
     return people(t, "doctor", "doctor_name", "strict").join(active, "doctor_id", "left_anti")
 
@@ -405,7 +411,7 @@ def time_slot_usage(spark: SparkSession, source: Source) -> DataFrame:
     h = F.hour("appt_datetime")
     slot = (F.when(h.between(0, 6), "12AM-6AM").when(h.between(7, 12), "7AM-12PM")
             .when(h.between(13, 18), "1PM-6PM").otherwise("7PM-12AM"))
-    return (t.appointment.groupBy(slot.alias("daily_hour")).agg(F.count(F.lit(1)).alias("patient_cnt"))
+    return (t.table("appointment", "appt_datetime").groupBy(slot.alias("daily_hour")).agg(F.count(F.lit(1)).alias("patient_cnt"))
             .orderBy(F.col("patient_cnt").desc(), "daily_hour"))
 
 
@@ -422,7 +428,8 @@ FROM a GROUP BY 1
 def monthly_distinct_patients_approx(spark: SparkSession, source: Source, rsd: float = 0.005) -> DataFrame:
     """Appointments (exact) and different patients (HyperLogLog++, relative error ``rsd``) per month."""
     t = Tables.of(spark, source)
-    dated = t.appointment.where(F.col("appt_datetime").isNotNull() & F.col("patient_id").isNotNull())
+    dated = t.table("appointment", "patient_id", "appt_datetime").where(
+        F.col("appt_datetime").isNotNull() & F.col("patient_id").isNotNull())
     return (dated.groupBy(F.trunc(F.to_date("appt_datetime"), "month").alias("month_start"))
             .agg(F.count(F.lit(1)).alias("appointments"),
                  F.approx_count_distinct("patient_id", rsd).cast(T.DoubleType()).alias("distinct_patients"))
@@ -450,13 +457,14 @@ def doctor_scorecard(spark: SparkSession, source: Source) -> DataFrame:
 
     status = F.col("status")
     stacked = (part(people(t, "doctor", "_dn", "skip"), "doctor_id", reg=F.lit(True), name=F.col("_dn"))
-               .unionByName(part(t.appointment, "doctor_id", patient=F.col("patient_id"), appointments=one,
+               .unionByName(part(t.table("appointment", "doctor_id", "patient_id", "status"), "doctor_id",
+                                 patient=F.col("patient_id"), appointments=one,
                                  completed=(status == "Completed").cast(T.LongType()),
                                  cancelled=(status == "Cancelled").cast(T.LongType()),
                                  no_shows=(status == "No-Show").cast(T.LongType())))
                .unionByName(part(t.admission, "doctor_id", admissions=one))
                .unionByName(part(t.prescription, "doctor_id", prescriptions=one))
-               .unionByName(part(t.lab_result, "ordered_by", lab_orders=one)))
+               .unionByName(part(t.table("lab_result", "ordered_by"), "ordered_by", lab_orders=one)))
     agg = (stacked.where(F.col("doctor_id").isNotNull()).groupBy("doctor_id")
            .agg(F.bool_or("_reg").alias("_reg"), F.max("_name").alias("doctor_name"),
                 *[F.coalesce(F.sum(m), zero).alias(m) for m in measures],

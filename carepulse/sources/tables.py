@@ -4,11 +4,13 @@
 from a folder of ``<table>.parquet`` files (or takes ready DataFrames, which tests use) and hands out
 
 * ``raw(name)``: the rows exactly as delivered, for audits and ingestion;
-* ``table(name)``: the rows with re-delivered copies collapsed, which is what every report counts.
+* ``table(name, *columns)``: the rows with re-delivered copies collapsed, which is what reports count.
 
-Only the feeds known to re-deliver rows (appointment, lab_result) are de-duplicated; in those, rows with equal
-keys are identical, so the collapse is a single-key aggregate (one shuffle on the key, combined map-side)
-rather than a comparison of whole rows.
+Only the feeds known to re-deliver rows (appointment, lab_result) are de-duplicated. In those, rows with equal
+keys are identical, so a ``distinct`` over the key plus the columns a report needs removes exactly the
+copies. Projecting first keeps the shuffle narrow, and because every column of a ``distinct`` is a grouping
+column, later filters are pushed through it down to the Parquet scan (a de-duplication on the key alone
+would keep the other columns as aggregate values and block that pushdown).
 """
 
 from __future__ import annotations
@@ -37,9 +39,9 @@ def save(df: DataFrame, path: str, partition_by: list[str] | None = None, mode:
     writer.parquet(path)
 
 
-def unique_rows(df: DataFrame, key: str) -> DataFrame:
-    """Collapse re-delivered copies of a feed whose equal keys mean identical rows."""
-    return df.dropDuplicates([key])
+def unique_rows(df: DataFrame) -> DataFrame:
+    """Collapse identical rows (combined map-side before the shuffle, and transparent to filter pushdown)."""
+    return df.distinct()
 
 
 class Tables:
@@ -54,7 +56,7 @@ class Tables:
         self.fmt = fmt
         self._frames = dict(frames or {})
         self._raw: dict[str, DataFrame] = {}
-        self._clean: dict[str, DataFrame] = {}
+        self._clean: dict[tuple, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: "str | Tables") -> "Tables":
@@ -71,13 +73,18 @@ class Tables:
             self._raw[name] = df
         return self._raw[name]
 
-    def table(self, name: str) -> DataFrame:
-        if name not in self._clean:
+    def table(self, name: str, *columns: str) -> DataFrame:
+        """Rows of a table with re-delivered copies collapsed; only ``columns`` (plus the key) when given."""
+        cache_key = (name, columns)
+        if cache_key not in self._clean:
             df = self.raw(name)
             if name in REDELIVERED:
-                df = unique_rows(df, primary_key(name))
-            self._clean[name] = df
-        return self._clean[name]
+                key = primary_key(name)
+                df = unique_rows(df.select(*dict.fromkeys([key, *columns])) if columns else df)
+            elif columns:
+                df = df.select(*columns)
+            self._clean[cache_key] = df
+        return self._clean[cache_key]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_NAMES:
