@@ -172,9 +172,10 @@ def readmission_features(t: Tables, as_of=REPORT_DATE, within_days: int = 30) ->
 
 def _labs_before_discharge(t: Tables, discharged: DataFrame) -> DataFrame:
     labs = (t.table("lab_result", "patient_id", "sample_taken")
-            .where(F.col("patient_id").isNotNull() & F.col("sample_taken").isNotNull()).select(
-        "patient_id", F.col("sample_taken").alias("_t"),
-        F.struct(F.lit(0).alias("k"), F.col("lab_result_id").alias("id")).alias("_tb"), F.lit(1).alias("_n"))
+            .where(F.col("patient_id").isNotNull() & F.col("sample_taken").isNotNull())
+            .select("patient_id", F.col("sample_taken").alias("_t"),
+                    F.struct(F.lit(0).alias("k"), F.col("lab_result_id").alias("id")).alias("_tb"),
+                    F.lit(1).alias("_n")))
     queries = discharged.select(
         "patient_id", F.col("discharge_date").alias("_t"),
         F.struct(F.lit(1).alias("k"), F.col("admission_id").alias("id")).alias("_tb"), F.lit(0).alias("_n"))
