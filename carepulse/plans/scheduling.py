@@ -425,14 +425,20 @@ FROM a GROUP BY 1
 """
 
 
-def monthly_distinct_patients_approx(spark: SparkSession, source: Source, rsd: float = 0.005) -> DataFrame:
-    """Appointments (exact) and different patients (HyperLogLog++, relative error ``rsd``) per month."""
+def monthly_distinct_patients_approx(spark: SparkSession, source: Source, lg_k: int = 16) -> DataFrame:
+    """Appointments (exact) and different patients (HyperLogLog sketch) per month.
+
+    ``hll_sketch_agg`` keeps a compact, mergeable sketch per month and task, so only small sketches are
+    shuffled instead of every (month, patient) pair. With ``lg_k`` = 16 the relative standard error is about
+    0.4%, so a 2% error bound holds at about five standard errors for any number of patients.
+    """
     t = Tables.of(spark, source)
     dated = t.table("appointment", "patient_id", "appt_datetime").where(
         F.col("appt_datetime").isNotNull() & F.col("patient_id").isNotNull())
+    sketch = F.hll_sketch_agg("patient_id", lg_k)
     return (dated.groupBy(F.trunc(F.to_date("appt_datetime"), "month").alias("month_start"))
             .agg(F.count(F.lit(1)).alias("appointments"),
-                 F.approx_count_distinct("patient_id", rsd).cast(T.DoubleType()).alias("distinct_patients"))
+                 F.hll_sketch_estimate(sketch).cast(T.DoubleType()).alias("distinct_patients"))
             .orderBy("month_start"))
 
 
