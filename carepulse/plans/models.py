@@ -106,14 +106,13 @@ def no_show_model(spark: SparkSession, source: Source, cutoff=dt.date(2025, 5, 1
         ((F.coalesce(F.col("prior_no_shows"), F.lit(0)) + 0.1)
          / (F.coalesce(F.col("prior_no_shows"), F.lit(0)) + F.coalesce(F.col("prior_completed"), F.lit(0)) + 1.0))
         .alias("prior_no_show_rate"))
-    rows = rows.withColumn("_lead_week", F.col("_lead_week") + 1)
+    # Encoding and fitting pass over the rows several times; materialise them once in the shared folder.
+    shared_dir(spark)
+    rows = rows.withColumn("_lead_week", F.col("_lead_week") + 1).checkpoint()
     train = rows.where(F.col("_in_train"))
     prior = train.agg(F.avg("label")).first()[0] or 0.0
     rows = _encoded(train, rows, "doctor_id", "label", "doctor_rate", prior)
     rows = _encoded(train, rows, "reason_group", "label", "reason_rate", prior)
-    # Fitting passes over the rows several times; materialise the features once in the shared folder.
-    shared_dir(spark)
-    rows = rows.checkpoint()
     categorical = ["_lead_week", "_hour", "_dow"]
     numeric = ["lead_days", "no_booking_time", "prior_visits", "prior_no_show_rate", "doctor_rate", "reason_rate"]
     pipeline = Pipeline(stages=[

@@ -32,7 +32,7 @@ def split_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_tables(spark: SparkSession, source: str, target: str,
-                  tables: tuple[str, ...] = TABLE_NAMES, parallel: int = 4) -> None:
+                  tables: tuple[str, ...] = TABLE_NAMES, parallel: int = 12) -> None:
     """Write ``target/tables/<name>`` and ``target/quarantine/<name>`` for every table of ``source``.
 
     Tables are independent, so their jobs are submitted from a few threads and share the cluster.
@@ -53,20 +53,25 @@ def ingest_tables(spark: SparkSession, source: str, target: str,
 
 def ingest_report(spark: SparkSession, source: str, target: str,
                   tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
-    """Rows read, loaded and quarantined per table, counted from the files themselves."""
-    def count(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias(name))
+    """Rows read, loaded and quarantined per table, counted from the files themselves.
 
-    frames = []
+    Each count is a one-row aggregate; they are stacked and folded into one row per table by a single
+    small aggregate.
+    """
+    counts = []
     for name in tables:
-        read = count(load(spark, table_path(source, name), name), "rows_read")
-        loaded = count(spark.read.parquet(f"{target}/tables/{name}"), "rows_loaded")
-        quarantined = count(spark.read.parquet(f"{target}/quarantine/{name}"), "rows_quarantined")
-        row = (read.withColumn("table_name", F.lit(name))
-               .join(loaded.withColumn("table_name", F.lit(name)), "table_name")
-               .join(quarantined.withColumn("table_name", F.lit(name)), "table_name"))
-        frames.append(row.select("table_name", "rows_read", "rows_loaded", "rows_quarantined"))
-    return reduce(lambda a, b: a.unionByName(b), frames)
+        for kind, df in (("read", load(spark, table_path(source, name), name)),
+                         ("loaded", load(spark, f"{target}/tables/{name}", name)),
+                         ("quarantined", load(spark, f"{target}/quarantine/{name}", name))):
+            counts.append(df.agg(F.count(F.lit(1)).alias("n"))
+                          .select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), "n"))
+    stacked = reduce(lambda a, b: a.unionByName(b), counts)
+
+    def of(kind: str):
+        return F.sum(F.when(F.col("kind") == kind, F.col("n"))).cast("bigint").alias(f"rows_{kind}")
+
+    return (stacked.groupBy("table_name").agg(of("read"), of("loaded"), of("quarantined"))
+            .orderBy("table_name"))
 
 
 def ingest_clinical_extract(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
