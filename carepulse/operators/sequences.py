@@ -3,8 +3,8 @@
 A plain ``Window.partitionBy(entity)`` sends every row of an entity to one task, so a placeholder patient or
 an emergency-desk doctor with a third of all rows would stall the job. These operators split each entity's
 sequence by calendar day, do the per-row work inside ``(entity, day)`` partitions, and carry what crosses a day
-boundary through a per-day summary. The summary has at most one row per entity and day, so its own
-per-entity window is bounded by the number of days, not rows.
+boundary through a per-day summary. The summary is just the first or last row of each day (picked by the same
+window, so it costs no aggregate), and its own per-entity window holds at most one row per day.
 
 All operators expect non-null entity and time columns; the order within an entity is ``(time, tiebreak)``
 ascending, with a unique tiebreak.
@@ -20,8 +20,15 @@ from pyspark.sql import functions as F
 _B = "_day"
 
 
-def _bucketed(df: DataFrame, time: str) -> DataFrame:
-    return df.withColumn(_B, F.to_date(F.col(time)))
+def _in_day(df: DataFrame, key: str, time: str, tiebreak: str) -> tuple[DataFrame, Window]:
+    w = Window.partitionBy(key, _B).orderBy(time, tiebreak)
+    return df.withColumn(_B, F.to_date(F.col(time))), w
+
+
+def _edges(base: DataFrame, w: Window) -> DataFrame:
+    """Mark the first and last row of every (entity, day)."""
+    return base.select("*", F.lag(F.lit(True)).over(w).isNull().alias("_first"),
+                       F.lead(F.lit(True)).over(w).isNull().alias("_last"))
 
 
 def with_neighbor(df: DataFrame, key: str, time: str, tiebreak: str, cols: Sequence[str],
@@ -35,41 +42,36 @@ def with_neighbor(df: DataFrame, key: str, time: str, tiebreak: str, cols: Seque
     prefix = prefix if prefix is not None else f"{direction}_"
     ahead = direction == "next"
     shift = F.lead if ahead else F.lag
-    w_in = Window.partitionBy(key, _B).orderBy(time, tiebreak)
-    base = _bucketed(df, time)
-    base = base.select(
-        "*",
-        *[shift(F.col(c)).over(w_in).alias(f"_in_{c}") for c in cols],
-        shift(F.lit(True)).over(w_in).alias("_in_exists"),
-    )
-    edge = F.min if ahead else F.max
-    summary = base.groupBy(key, _B).agg(
-        edge(F.struct(F.col(time).alias("_t"), F.col(tiebreak).alias("_k"),
-                      *[F.col(c).alias(f"_c{i}") for i, c in enumerate(cols)])).alias("_edge"))
+    base, w = _in_day(df, key, time, tiebreak)
+    base = _edges(base.select("*", *[shift(F.col(c)).over(w).alias(f"_in_{i}") for i, c in enumerate(cols)]), w)
+    # The neighbour of a day's last (first) row is the first (last) row of the next (previous) busy day.
+    edge = "_first" if ahead else "_last"
     w_days = Window.partitionBy(key).orderBy(_B)
-    summary = summary.select(key, _B, shift(F.col("_edge")).over(w_days).alias("_across"))
-    out = base.join(summary, [key, _B], "left")
-    inside = F.coalesce(F.col("_in_exists"), F.lit(False))
-    new_cols = [F.when(inside, F.col(f"_in_{c}")).otherwise(F.col(f"_across._c{i}")).alias(f"{prefix}{c}")
+    across = (base.where(F.col(edge)).select(key, _B, *[F.col(c).alias(f"_e_{i}") for i, c in enumerate(cols)])
+              .select(key, _B, shift(F.lit(True)).over(w_days).alias("_x_exists"),
+                      *[shift(F.col(f"_e_{i}")).over(w_days).alias(f"_x_{i}") for i in range(len(cols))]))
+    out = base.join(across, [key, _B], "left")
+    inside = ~F.col("_last" if ahead else "_first")
+    new_cols = [F.when(inside, F.col(f"_in_{i}")).otherwise(F.col(f"_x_{i}")).alias(f"{prefix}{c}")
                 for i, c in enumerate(cols)]
-    exists = (inside | F.col("_across").isNotNull()).alias(f"{prefix}exists")
+    exists = (inside | F.coalesce(F.col("_x_exists"), F.lit(False))).alias(f"{prefix}exists")
     return out.select(*df.columns, *new_cols, exists)
 
 
 def running_totals(df: DataFrame, key: str, time: str, tiebreak: str,
                    values: dict[str, Column]) -> DataFrame:
     """Add inclusive running sums per ``key`` in ``(time, tiebreak)`` order: ``{name: value expression}``."""
-    w_in = Window.partitionBy(key, _B).orderBy(time, tiebreak).rowsBetween(Window.unboundedPreceding, 0)
-    base = _bucketed(df, time)
-    base = base.select("*", *[v.alias(f"_v_{n}") for n, v in values.items()])
-    base = base.select("*", *[F.sum(F.col(f"_v_{n}")).over(w_in).alias(f"_in_{n}") for n in values])
-    summary = base.groupBy(key, _B).agg(*[F.sum(F.col(f"_v_{n}")).alias(f"_d_{n}") for n in values])
-    w_before = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(key, _B, *[F.coalesce(F.sum(F.col(f"_d_{n}")).over(w_before), F.lit(0))
-                                        .alias(f"_before_{n}") for n in values])
-    out = base.join(summary, [key, _B], "left")
-    return out.select(*df.columns, *[(F.col(f"_before_{n}") + F.coalesce(F.col(f"_in_{n}"), F.lit(0)))
-                                     .alias(n) for n in values])
+    base, w = _in_day(df, key, time, tiebreak)
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    base = base.select("*", *[F.coalesce(F.sum(v).over(run), F.lit(0)).alias(f"_in_{n}") for n, v in values.items()])
+    base = _edges(base, w)
+    # A day's last row holds the day's total; earlier days' totals are summed per entity.
+    before = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (base.where(F.col("_last"))
+               .select(key, _B, *[F.coalesce(F.sum(f"_in_{n}").over(before), F.lit(0)).alias(f"_b_{n}")
+                                  for n in values]))
+    out = base.join(carried, [key, _B], "left")
+    return out.select(*df.columns, *[(F.col(f"_b_{n}") + F.col(f"_in_{n}")).alias(n) for n in values])
 
 
 def segment_positions(df: DataFrame, key: str, time: str, tiebreak: str, starts: str,
@@ -79,25 +81,22 @@ def segment_positions(df: DataFrame, key: str, time: str, tiebreak: str, starts:
     Adds the tiebreak value of the segment's first row (``segment_col``) and the 1-based position of the row
     within its segment (``position_col``). The first row of every key must be a start.
     """
-    w_in = Window.partitionBy(key, _B).orderBy(time, tiebreak)
-    w_run = w_in.rowsBetween(Window.unboundedPreceding, 0)
-    base = _bucketed(df, time)
-    base = base.withColumn("_pos_in", F.row_number().over(w_in))
-    start_here = F.when(F.col(starts), F.struct(F.col("_pos_in").alias("p"), F.col(tiebreak).alias("id")))
-    base = base.withColumn("_start_in", F.max(start_here).over(w_run))
-    summary = base.groupBy(key, _B).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max(start_here).alias("_last_start"),
-    )
-    w_before = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_n_before", F.coalesce(F.sum("_n").over(w_before), F.lit(0)))
-    global_start = F.when(
-        F.col("_last_start").isNotNull(),
-        F.struct((F.col("_n_before") + F.col("_last_start.p")).alias("p"), F.col("_last_start.id").alias("id")))
-    summary = summary.withColumn("_g_start", global_start)
-    summary = summary.select(key, _B, "_n_before", F.max("_g_start").over(w_before).alias("_carried"))
-    out = base.join(summary, [key, _B], "left")
+    base, w = _in_day(df, key, time, tiebreak)
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    base = base.withColumn("_pos_in", F.row_number().over(w))
+    # Latest start so far inside the day: its position and id (positions grow, so max picks the latest).
+    base = base.select("*", F.max(F.when(F.col(starts), F.col("_pos_in"))).over(run).alias("_sp_in"),
+                       F.last(F.when(F.col(starts), F.col(tiebreak)), ignorenulls=True).over(run).alias("_sid_in"))
+    base = _edges(base, w)
+    before = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    days = base.where(F.col("_last")).select(key, _B, F.col("_pos_in").alias("_n"), "_sp_in", "_sid_in")
+    days = days.withColumn("_n_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    days = days.select(
+        key, _B, "_n_before",
+        F.last(F.col("_n_before") + F.col("_sp_in"), ignorenulls=True).over(before).alias("_sp_carried"),
+        F.last(F.col("_sid_in"), ignorenulls=True).over(before).alias("_sid_carried"))
+    out = base.join(days, [key, _B], "left")
     pos = F.col("_n_before") + F.col("_pos_in")
-    start_pos = F.coalesce(F.col("_n_before") + F.col("_start_in.p"), F.col("_carried.p"))
-    start_id = F.coalesce(F.col("_start_in.id"), F.col("_carried.id"))
+    start_pos = F.coalesce(F.col("_n_before") + F.col("_sp_in"), F.col("_sp_carried"))
+    start_id = F.coalesce(F.col("_sid_in"), F.col("_sid_carried"))
     return out.select(*df.columns, start_id.alias(segment_col), (pos - start_pos + 1).cast("int").alias(position_col))

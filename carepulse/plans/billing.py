@@ -31,10 +31,10 @@ def revenue_by_calendar_month(spark: SparkSession, source: Source) -> DataFrame:
     """Invoice totals per month of the year, summed across all years (undated invoices left out)."""
     t = Tables.of(spark, source)
     dated = t.invoice.where(F.col("invoice_date").isNotNull())
-    return (dated.groupBy(F.month("invoice_date").cast(T.IntegerType()).alias("month_num"))
-            .agg(F.min(month_name_padded("invoice_date")).alias("month"),
-                 money(F.sum("total_amount")).alias("revenue"))
-            .orderBy("month_num"))
+    per_month = (dated.groupBy(F.month("invoice_date").cast(T.IntegerType()).alias("month_num"))
+                 .agg(money(F.sum("total_amount")).alias("revenue")))
+    name = month_name_padded(F.make_date(F.lit(2000), F.col("month_num"), F.lit(1)))
+    return per_month.select("month_num", name.alias("month"), "revenue").orderBy("month_num")
 
 
 REVENUE_BY_CALENDAR_MONTH_SQL = """

@@ -281,43 +281,36 @@ SELECT CAST(date_trunc('month', t) AS DATE) AS month_start, count(*)::BIGINT AS
 def patient_summary(spark: SparkSession, source: Source, as_of=REPORT_DATE) -> DataFrame:
     """One activity and billing profile per registered patient.
 
-    Each source table contributes partial per-patient rows to one stacked aggregate: a single shuffle on the
-    patient id instead of a join per table. The patient rows themselves are part of the stack, so only
-    registered patients are kept and every one of them appears.
+    Each source table contributes per-patient partial rows of numbers to one stacked aggregate: a single
+    shuffle on the patient id, hash-aggregated, instead of a join per table. Names are attached afterwards
+    by one join with the patient table, which also keeps exactly the registered patients.
     """
     t = Tables.of(spark, source)
     zero = F.lit(0).cast(T.LongType())
+    one = F.lit(1).cast(T.LongType())
+    measures = ["appointments", "admissions", "prescriptions", "lab_results", "invoices"]
     no_money = F.lit(None).cast(T.DecimalType(12, 2))
     no_time = F.lit(None).cast(T.TimestampNTZType())
-    cols = ["patient_id", "_reg", "_name", "appointments", "admissions", "prescriptions", "lab_results",
-            "invoices", "_billed", "_due", "_visit"]
 
-    def part(df: DataFrame, **values) -> DataFrame:
-        defaults = {"_reg": F.lit(False), "_name": F.lit(None).cast(T.StringType()), "appointments": zero,
-                    "admissions": zero, "prescriptions": zero, "lab_results": zero, "invoices": zero,
-                    "_billed": no_money, "_due": no_money, "_visit": no_time}
-        defaults.update(values)
-        return df.select(F.col("patient_id"), *[defaults[c].alias(c) for c in cols[1:]])
+    def part(df: DataFrame, billed=no_money, due=no_money, visit=no_time, **values) -> DataFrame:
+        return df.select("patient_id", *[values.get(m, zero).alias(m) for m in measures],
+                         billed.alias("_billed"), due.alias("_due"), visit.alias("_visit"))
 
-    one = F.lit(1).cast(T.LongType())
-    stacked = (part(people(t, "patient", "_pname", "skip"), _reg=F.lit(True), _name=F.col("_pname"))
-               .unionByName(part(t.table("appointment", "patient_id", "appt_datetime"), appointments=one,
-                                 _visit=F.when(F.col("appt_datetime") < midnight_after(as_of),
-                                               F.col("appt_datetime"))))
-               .unionByName(part(t.admission, admissions=one, _visit=F.col("admit_date")))
+    before_end = F.when(F.col("appt_datetime") < midnight_after(as_of), F.col("appt_datetime"))
+    stacked = (part(t.table("appointment", "patient_id", "appt_datetime"), appointments=one, visit=before_end)
+               .unionByName(part(t.admission, admissions=one, visit=F.col("admit_date")))
                .unionByName(part(t.prescription, prescriptions=one))
                .unionByName(part(t.table("lab_result", "patient_id"), lab_results=one))
-               .unionByName(part(t.invoice, invoices=one, _billed=F.col("total_amount"),
-                                 _due=F.col("total_amount") - F.col("paid_amount"))))
-    agg = (stacked.where(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
-        F.bool_or("_reg").alias("_reg"), F.max("_name").alias("patient_name"),
-        *[F.sum(c).alias(c) for c in ("appointments", "admissions", "prescriptions", "lab_results", "invoices")],
-        F.sum("_billed").alias("_billed"), F.sum("_due").alias("_due"), F.max("_visit").alias("last_visit")))
+               .unionByName(part(t.invoice, invoices=one, billed=F.col("total_amount"),
+                                 due=F.col("total_amount") - F.col("paid_amount"))))
+    agg = (stacked.where(F.col("patient_id").isNotNull()).groupBy("patient_id")
+           .agg(*[F.sum(m).alias(m) for m in measures], F.sum("_billed").alias("_billed"),
+                F.sum("_due").alias("_due"), F.max("_visit").alias("last_visit")))
     zero_money = F.lit(0).cast(T.DecimalType(38, 2))
-    return agg.where(F.col("_reg")).select(
-        "patient_id", "patient_name", "appointments", "admissions", "prescriptions", "lab_results", "invoices",
+    return (people(t, "patient", "patient_name", "skip").join(agg, "patient_id", "left").select(
+        "patient_id", "patient_name", *[F.coalesce(F.col(m), zero).alias(m) for m in measures],
         F.coalesce(money(F.col("_billed")), zero_money).alias("total_billed"),
-        F.coalesce(money(F.col("_due")), zero_money).alias("total_due"), "last_visit")
+        F.coalesce(money(F.col("_due")), zero_money).alias("total_due"), "last_visit"))
 
 
 PATIENT_SUMMARY_SQL = """

@@ -447,37 +447,33 @@ def monthly_distinct_patients_approx(spark: SparkSession, source: Source, lg_k:
 def doctor_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """One workload and outcome profile per doctor: appointments by outcome, patients, stays, orders.
 
-    Every source contributes per-doctor partial rows to a single stacked aggregate, so all measures come
-    from one shuffle on the doctor id rather than one join per table. The doctor rows are in the stack as
-    well, which keeps exactly the doctors of the doctor table.
+    Every source contributes per-doctor partial rows of numbers to a single stacked, hash-aggregated
+    shuffle on the doctor id rather than one join per table; names are attached by one final join.
     """
     t = Tables.of(spark, source)
     measures = ["appointments", "completed", "cancelled", "no_shows", "admissions", "prescriptions", "lab_orders"]
     zero = F.lit(0).cast(T.LongType())
     one = F.lit(1).cast(T.LongType())
 
-    def part(df: DataFrame, doctor: str, reg=F.lit(False), name=F.lit(None).cast(T.StringType()),
-             patient=F.lit(None).cast(T.LongType()), **values) -> DataFrame:
-        return df.select(F.col(doctor).alias("doctor_id"), reg.alias("_reg"), name.alias("_name"),
-                         patient.alias("_patient"), *[values.get(m, zero).alias(m) for m in measures])
+    def part(df: DataFrame, doctor: str, patient=F.lit(None).cast(T.LongType()), **values) -> DataFrame:
+        return df.select(F.col(doctor).alias("doctor_id"), patient.alias("_patient"),
+                         *[values.get(m, zero).alias(m) for m in measures])
 
     status = F.col("status")
-    stacked = (part(people(t, "doctor", "_dn", "skip"), "doctor_id", reg=F.lit(True), name=F.col("_dn"))
-               .unionByName(part(t.table("appointment", "doctor_id", "patient_id", "status"), "doctor_id",
-                                 patient=F.col("patient_id"), appointments=one,
-                                 completed=(status == "Completed").cast(T.LongType()),
-                                 cancelled=(status == "Cancelled").cast(T.LongType()),
-                                 no_shows=(status == "No-Show").cast(T.LongType())))
+    stacked = (part(t.table("appointment", "doctor_id", "patient_id", "status"), "doctor_id",
+                    patient=F.col("patient_id"), appointments=one,
+                    completed=(status == "Completed").cast(T.LongType()),
+                    cancelled=(status == "Cancelled").cast(T.LongType()),
+                    no_shows=(status == "No-Show").cast(T.LongType()))
                .unionByName(part(t.admission, "doctor_id", admissions=one))
                .unionByName(part(t.prescription, "doctor_id", prescriptions=one))
                .unionByName(part(t.table("lab_result", "ordered_by"), "ordered_by", lab_orders=one)))
     agg = (stacked.where(F.col("doctor_id").isNotNull()).groupBy("doctor_id")
-           .agg(F.bool_or("_reg").alias("_reg"), F.max("_name").alias("doctor_name"),
-                *[F.coalesce(F.sum(m), zero).alias(m) for m in measures],
-                F.count_distinct("_patient").alias("distinct_patients")))
-    return agg.where(F.col("_reg")).select(
-        "doctor_id", "doctor_name", "appointments", "completed", "cancelled", "no_shows", "distinct_patients",
-        "admissions", "prescriptions", "lab_orders")
+           .agg(*[F.sum(m).alias(m) for m in measures], F.count_distinct("_patient").alias("distinct_patients")))
+    return (people(t, "doctor", "doctor_name", "skip").join(agg, "doctor_id", "left").select(
+        "doctor_id", "doctor_name", *[F.coalesce(F.col(m), zero).alias(m) for m in measures[:4]],
+        F.coalesce(F.col("distinct_patients"), zero).alias("distinct_patients"),
+        *[F.coalesce(F.col(m), zero).alias(m) for m in measures[4:]]))
 
 
 DOCTOR_SCORECARD_SQL = """
