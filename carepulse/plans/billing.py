@@ -100,7 +100,8 @@ LARGEST_BILLS_SQL = """
 WITH tot AS (SELECT patient_id, sum(total_amount) AS total FROM invoice GROUP BY 1),
 ln AS (SELECT i.patient_id, count(*) AS n FROM invoice_line l JOIN invoice i ON l.invoice_id = i.invoice_id GROUP BY 1)
 SELECT p.patient_id, concat_ws(' ', p.first_name, p.last_name) AS patient_name,
-       CAST(coalesce(tot.total, 0) AS DECIMAL(38, 2)) AS total_billing_amount, coalesce(ln.n, 0)::BIGINT AS no_of_invoice_line
+       CAST(coalesce(tot.total, 0) AS DECIMAL(38, 2)) AS total_billing_amount,
+       coalesce(ln.n, 0)::BIGINT AS no_of_invoice_line
 FROM patient p LEFT JOIN tot USING (patient_id) LEFT JOIN ln USING (patient_id)
 ORDER BY total_billing_amount DESC, patient_id LIMIT 50
 """
@@ -170,9 +171,11 @@ def latest_invoice_per_patient(spark: SparkSession, source: Source) -> DataFrame
 
 LATEST_INVOICE_PER_PATIENT_SQL = """
 WITH r AS (SELECT patient_id, invoice_date, total_amount,
-                  row_number() OVER (PARTITION BY patient_id ORDER BY invoice_date DESC NULLS LAST, invoice_id DESC) AS rn
+                  row_number() OVER (PARTITION BY patient_id
+                                     ORDER BY invoice_date DESC NULLS LAST, invoice_id DESC) AS rn
            FROM invoice)
-SELECT p.patient_id, p.first_name || ' ' || p.last_name AS patient_name, r.invoice_date AS last_invoice_date, r.total_amount
+SELECT p.patient_id, p.first_name || ' ' || p.last_name AS patient_name, r.invoice_date AS last_invoice_date,
+       r.total_amount
 FROM patient p LEFT JOIN r ON r.patient_id = p.patient_id AND r.rn = 1
 """
 
@@ -274,7 +277,8 @@ def top_line_values(spark: SparkSession, source: Source, n: int = 10) -> DataFra
 
 
 TOP_LINE_VALUES_SQL = f"""
-WITH l AS (SELECT item_desc, CAST(quantity AS HUGEINT) * CAST(round(unit_price * 100) AS HUGEINT) AS c FROM invoice_line)
+WITH l AS (SELECT item_desc, CAST(quantity AS HUGEINT) * CAST(round(unit_price * 100) AS HUGEINT) AS c
+           FROM invoice_line)
 SELECT item_desc, CAST({_cents_mean_sql('c')} AS DECIMAL(38, 2)) AS avg_value FROM l GROUP BY item_desc
 ORDER BY avg_value DESC NULLS LAST, item_desc ASC NULLS LAST LIMIT 10
 """
@@ -301,7 +305,8 @@ TOP_MEAN_INVOICE_SQL = f"""
 WITH i AS (SELECT patient_id, CAST(round(total_amount * 100) AS HUGEINT) AS c FROM invoice),
 a AS (SELECT patient_id, CAST({_cents_mean_sql('c')} AS DECIMAL(38, 2)) AS avg_inv_amount, count(*) AS no_invoice
       FROM i GROUP BY patient_id HAVING count(*) >= 2)
-SELECT p.patient_id, p.first_name || ' ' || p.last_name AS patient_name, a.avg_inv_amount, a.no_invoice::BIGINT AS no_invoice
+SELECT p.patient_id, p.first_name || ' ' || p.last_name AS patient_name, a.avg_inv_amount,
+       a.no_invoice::BIGINT AS no_invoice
 FROM a JOIN patient p USING (patient_id)
 ORDER BY avg_inv_amount DESC NULLS FIRST, patient_id LIMIT 10
 """

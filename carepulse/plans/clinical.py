@@ -154,7 +154,8 @@ def mean_prescriptions_per_patient(spark: SparkSession, source: Source) -> DataF
 
 
 MEAN_PRESCRIPTIONS_PER_PATIENT_SQL = """
-WITH c AS (SELECT patient_id, count(*) AS n FROM prescription WHERE patient_id IN (SELECT patient_id FROM patient) GROUP BY 1)
+WITH c AS (SELECT patient_id, count(*) AS n FROM prescription
+           WHERE patient_id IN (SELECT patient_id FROM patient) GROUP BY 1)
 SELECT CAST(avg(n) AS DOUBLE) AS avg_no_of_prescription FROM c
 """
 
@@ -243,7 +244,8 @@ def latest_lab_result(spark: SparkSession, source: Source) -> DataFrame:
 
 
 LATEST_LAB_RESULT_SQL = """
-WITH r AS (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY result_date DESC NULLS LAST, lab_result_id DESC) AS rn
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY patient_id
+                                        ORDER BY result_date DESC NULLS LAST, lab_result_id DESC) AS rn
            FROM lab_result)
 SELECT r.patient_id, p.first_name || ' ' || p.last_name AS patient_name, r.lab_result_id, r.lab_test_id,
        CAST(r.sample_taken AS DATE) AS sample_taken, r.result_value, r.units, CAST(r.result_date AS DATE) AS result_date
@@ -290,7 +292,8 @@ def latest_test_result(spark: SparkSession, source: Source, test_code: str = "LT
 
 LATEST_TEST_RESULT_SQL = """
 WITH r AS (SELECT r.*, t.test_code,
-                  row_number() OVER (PARTITION BY r.patient_id ORDER BY r.result_date DESC NULLS LAST, r.lab_result_id DESC) AS rn
+                  row_number() OVER (PARTITION BY r.patient_id
+                                     ORDER BY r.result_date DESC NULLS LAST, r.lab_result_id DESC) AS rn
            FROM lab_result r JOIN lab_test t USING (lab_test_id) WHERE t.test_code = 'LT-102')
 SELECT r.patient_id, p.first_name || ' ' || p.last_name AS patient_name, r.lab_test_id, r.test_code, r.result_value,
        r.units, r.result_date

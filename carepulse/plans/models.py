@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -45,6 +46,22 @@ def _encoded(train: DataFrame, rows: DataFrame, key: str, label: str, name: str,
     return out.withColumn(name, (s + strength * prior) / (n + strength)).drop("_kn", "_ks")
 
 
+def _fit(pipeline: Pipeline, train: DataFrame):
+    """Fit on a persisted copy of the training rows spread over at least the cluster's parallelism.
+
+    The fit passes over its input many times (encoders, scaler, each optimiser iteration); keeping it in
+    executor memory (spilling to disk) for the fit alone avoids re-deriving it each time.
+    """
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < parallelism:
+        train = train.repartition(parallelism)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(train)
+    finally:
+        train.unpersist()
+
+
 def _probability(name: str) -> Column:
     return vector_to_array(F.col("probability"))[1].alias(name)
 
@@ -122,7 +139,7 @@ def no_show_model(spark: SparkSession, source: Source, cutoff=dt.date(2025, 5, 1
         VectorAssembler(inputCols=["_num_s"] + [c + "_v" for c in categorical], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=100),
     ])
-    model = pipeline.fit(rows.where(F.col("_in_train")))
+    model = _fit(pipeline, rows.where(F.col("_in_train")))
     scored = model.transform(rows.where(~F.col("_in_train")))
     return scored.select("appointment_id", _probability("no_show_probability"))
 
@@ -204,7 +221,7 @@ def readmission_risk_model(spark: SparkSession, source: Source, as_of=REPORT_DAT
         VectorAssembler(inputCols=["_num_s", "_ward_v"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
     ])
-    model = pipeline.fit(rows.where(F.col("in_training")))
+    model = _fit(pipeline, rows.where(F.col("in_training")))
     scored = model.transform(rows)
     return scored.select("admission_id", "patient_id", "discharge_date",
                          F.col("label").cast(T.IntegerType()).alias("readmitted_30d"),

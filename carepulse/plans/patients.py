@@ -59,7 +59,8 @@ def _visits(t: Tables, start, end, end_inclusive: bool) -> DataFrame:
         upper = F.col(c) <= end if end_inclusive else F.col(c) < end
         return (F.col(c) >= start) & upper
 
-    appts = (t.table("appointment", "patient_id", "appt_datetime").where(within("appt_datetime") & F.col("patient_id").isNotNull())
+    appts = (t.table("appointment", "patient_id", "appt_datetime")
+             .where(within("appt_datetime") & F.col("patient_id").isNotNull())
              .select("patient_id", F.lit(1).alias("_a"), F.lit(0).alias("_d")))
     stays = (t.admission.where(within("admit_date") & F.col("patient_id").isNotNull())
              .select("patient_id", F.lit(0).alias("_a"), F.lit(1).alias("_d")))
@@ -270,7 +271,8 @@ def new_patients_by_month(spark: SparkSession, source: Source) -> DataFrame:
 
 
 NEW_PATIENTS_BY_MONTH_SQL = """
-WITH e AS (SELECT patient_id, appt_datetime AS t FROM appointment UNION ALL SELECT patient_id, admit_date FROM admission),
+WITH e AS (SELECT patient_id, appt_datetime AS t FROM appointment
+           UNION ALL SELECT patient_id, admit_date FROM admission),
 f AS (SELECT patient_id, min(t) AS t FROM e WHERE patient_id IS NOT NULL AND t IS NOT NULL GROUP BY 1)
 SELECT CAST(date_trunc('month', t) AS DATE) AS month_start, count(*)::BIGINT AS new_patients FROM f GROUP BY 1
 """

@@ -124,7 +124,8 @@ SELECT patient_id, appointment_id, appt_datetime, reason, status FROM r WHERE rn
 def doctor_cancellation_ratio(spark: SparkSession, source: Source) -> DataFrame:
     """Completed and cancelled appointments per doctor, and cancelled per completed (status matched exactly)."""
     t = Tables.of(spark, source)
-    per_doctor = (t.table("appointment", "doctor_id", "status").where(F.col("doctor_id").isNotNull()).groupBy("doctor_id").agg(
+    appts = t.table("appointment", "doctor_id", "status").where(F.col("doctor_id").isNotNull())
+    per_doctor = (appts.groupBy("doctor_id").agg(
         F.count_if(F.col("status") == "Completed").alias("completed_appointments"),
         F.count_if(F.col("status") == "Cancelled").alias("cancelled_appointments")))
     out = people(t, "doctor", "doctor_name", "skip").join(per_doctor, "doctor_id", "left")
@@ -141,7 +142,8 @@ c AS (SELECT doctor_id, count(*) FILTER (WHERE status = 'Completed') AS done,
              count(*) FILTER (WHERE status = 'Cancelled') AS cancelled
       FROM a WHERE doctor_id IS NOT NULL GROUP BY doctor_id)
 SELECT d.doctor_id, concat_ws(' ', d.first_name, d.last_name) AS doctor_name,
-       coalesce(c.done, 0)::BIGINT AS completed_appointments, coalesce(c.cancelled, 0)::BIGINT AS cancelled_appointments,
+       coalesce(c.done, 0)::BIGINT AS completed_appointments,
+       coalesce(c.cancelled, 0)::BIGINT AS cancelled_appointments,
        CAST(coalesce(c.cancelled, 0) AS DOUBLE) / NULLIF(coalesce(c.done, 0), 0) AS cancellation_ratio
 FROM doctor d LEFT JOIN c USING (doctor_id)
 """
@@ -219,7 +221,8 @@ def doctor_rank_in_department(spark: SparkSession, source: Source) -> DataFrame:
 DOCTOR_RANK_IN_DEPARTMENT_SQL = """
 WITH a AS (SELECT DISTINCT * FROM appointment),
 c AS (SELECT doctor_id, count(*) AS total_app FROM a WHERE doctor_id IS NOT NULL GROUP BY doctor_id)
-SELECT d.doctor_id, concat_ws(' ', d.first_name, d.last_name) AS doctor_name, d.dept_id, c.total_app::BIGINT AS total_app,
+SELECT d.doctor_id, concat_ws(' ', d.first_name, d.last_name) AS doctor_name, d.dept_id,
+       c.total_app::BIGINT AS total_app,
        (rank() OVER (PARTITION BY d.dept_id ORDER BY c.total_app DESC))::INTEGER AS dc_rank
 FROM doctor d JOIN c USING (doctor_id)
 """
@@ -316,9 +319,12 @@ WITH a AS (SELECT DISTINCT * FROM appointment),
 j AS (SELECT dp.dept_id, dp.name, CAST(a.appt_datetime AS DATE) AS d
       FROM a JOIN doctor doc ON a.doctor_id = doc.doctor_id JOIN department dp ON doc.dept_id = dp.dept_id)
 SELECT dept_id, name,
-  count(*) FILTER (WHERE d = DATE '2025-11-09')::BIGINT AS d0, count(*) FILTER (WHERE d = DATE '2025-11-10')::BIGINT AS d1,
-  count(*) FILTER (WHERE d = DATE '2025-11-11')::BIGINT AS d2, count(*) FILTER (WHERE d = DATE '2025-11-12')::BIGINT AS d3,
-  count(*) FILTER (WHERE d = DATE '2025-11-13')::BIGINT AS d4, count(*) FILTER (WHERE d = DATE '2025-11-14')::BIGINT AS d5,
+  count(*) FILTER (WHERE d = DATE '2025-11-09')::BIGINT AS d0,
+  count(*) FILTER (WHERE d = DATE '2025-11-10')::BIGINT AS d1,
+  count(*) FILTER (WHERE d = DATE '2025-11-11')::BIGINT AS d2,
+  count(*) FILTER (WHERE d = DATE '2025-11-12')::BIGINT AS d3,
+  count(*) FILTER (WHERE d = DATE '2025-11-13')::BIGINT AS d4,
+  count(*) FILTER (WHERE d = DATE '2025-11-14')::BIGINT AS d5,
   count(*) FILTER (WHERE d = DATE '2025-11-15')::BIGINT AS d6,
   count(*) FILTER (WHERE d BETWEEN DATE '2025-11-09' AND DATE '2025-11-15')::BIGINT AS total_appt
 FROM j GROUP BY dept_id, name ORDER BY dept_id
@@ -350,7 +356,8 @@ def doctor_recent_patients(spark: SparkSession, source: Source, n: int = 5) -> D
 DOCTOR_RECENT_PATIENTS_SQL = """
 WITH a AS (SELECT DISTINCT * FROM appointment WHERE doctor_id IS NOT NULL),
 r AS (SELECT doctor_id, patient_id, appt_datetime, appointment_id,
-             row_number() OVER (PARTITION BY doctor_id ORDER BY appt_datetime DESC NULLS FIRST, appointment_id DESC) AS rn
+             row_number() OVER (PARTITION BY doctor_id
+                                ORDER BY appt_datetime DESC NULLS FIRST, appointment_id DESC) AS rn
       FROM a),
 l AS (SELECT doctor_id, string_agg(CAST(patient_id AS VARCHAR), ',' ORDER BY rn) AS recent_appointments
       FROM r WHERE rn <= 5 GROUP BY doctor_id)
@@ -380,7 +387,8 @@ def zero_appointment_doctor_years(spark: SparkSession, source: Source, year: int
 
 ZERO_APPOINTMENT_DOCTOR_YEARS_SQL = """
 WITH a AS (SELECT DISTINCT * FROM appointment),
-g AS (SELECT d.doctor_id, d.first_name || ' ' || d.last_name AS doctor_name, CAST(year(a.appt_datetime) AS INTEGER) AS year,
+g AS (SELECT d.doctor_id, d.first_name || ' ' || d.last_name AS doctor_name,
+             CAST(year(a.appt_datetime) AS INTEGER) AS year,
              count(a.appointment_id) AS no_of_appt
       FROM doctor d LEFT JOIN a ON a.doctor_id = d.doctor_id GROUP BY 1, 2, 3)
 SELECT doctor_id, doctor_name, year, no_of_appt::BIGINT AS no_of_appt FROM g WHERE year = 2024 AND no_of_appt = 0
@@ -399,7 +407,8 @@ def inactive_doctors(spark: SparkSession, source: Source, year: int = 2024) -> D
 INACTIVE_DOCTORS_SQL = """
 SELECT d.doctor_id, d.first_name || ' ' || d.last_name AS doctor_name FROM doctor d
 WHERE NOT EXISTS (SELECT 1 FROM appointment a WHERE a.doctor_id = d.doctor_id
-                  AND a.appt_datetime >= TIMESTAMP '2024-01-01 00:00:00' AND a.appt_datetime < TIMESTAMP '2025-01-01 00:00:00')
+                  AND a.appt_datetime >= TIMESTAMP '2024-01-01 00:00:00'
+                  AND a.appt_datetime < TIMESTAMP '2025-01-01 00:00:00')
 """
 
 
@@ -411,7 +420,8 @@ def time_slot_usage(spark: SparkSession, source: Source) -> DataFrame:
     h = F.hour("appt_datetime")
     slot = (F.when(h.between(0, 6), "12AM-6AM").when(h.between(7, 12), "7AM-12PM")
             .when(h.between(13, 18), "1PM-6PM").otherwise("7PM-12AM"))
-    return (t.table("appointment", "appt_datetime").groupBy(slot.alias("daily_hour")).agg(F.count(F.lit(1)).alias("patient_cnt"))
+    return (t.table("appointment", "appt_datetime").groupBy(slot.alias("daily_hour"))
+            .agg(F.count(F.lit(1)).alias("patient_cnt"))
             .orderBy(F.col("patient_cnt").desc(), "daily_hour"))
 
 

@@ -267,7 +267,8 @@ def free_beds_by_room(spark: SparkSession, source: Source, ward: str = "ICU") ->
 FREE_BEDS_BY_ROOM_SQL = """
 WITH o AS (SELECT room_id, count(*) AS n FROM admission WHERE status = 'Admitted' GROUP BY 1)
 SELECT r.ward, r.room_id, r.bed_count, coalesce(o.n, 0)::BIGINT AS admitted_bed,
-       CASE WHEN r.bed_count IS NULL THEN NULL ELSE greatest(r.bed_count - coalesce(o.n, 0), 0) END::BIGINT AS bed_available
+       CASE WHEN r.bed_count IS NULL THEN NULL
+            ELSE greatest(r.bed_count - coalesce(o.n, 0), 0) END::BIGINT AS bed_available
 FROM room r LEFT JOIN o USING (room_id) WHERE r.ward = 'ICU'
 """
 

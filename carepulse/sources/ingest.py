@@ -32,7 +32,7 @@ def split_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_tables(spark: SparkSession, source: str, target: str,
-                  tables: tuple[str, ...] = TABLE_NAMES, parallel: int = 12) -> None:
+                  tables: tuple[str, ...] = TABLE_NAMES, parallel: int = 4) -> None:
     """Write ``target/tables/<name>`` and ``target/quarantine/<name>`` for every table of ``source``.
 
     Tables are independent, so their jobs are submitted from a few threads and share the cluster.
@@ -87,12 +87,11 @@ def ingest_clinical_extract(spark: SparkSession, source: str, target: str | None
 
 def _ingest_counts_sql(name: str) -> str:
     key = primary_key(name)
+    distinct = f"(SELECT DISTINCT * FROM {name}) d"
+    single = f"(SELECT {key} FROM {distinct} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) = 1) g"
     return (f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name})::BIGINT AS rows_read, "
-            f"(SELECT count(*) FROM (SELECT {key} FROM (SELECT DISTINCT * FROM {name}) d WHERE {key} IS NOT NULL "
-            f"GROUP BY {key} HAVING count(*) = 1) g)::BIGINT AS rows_loaded, "
-            f"((SELECT count(*) FROM (SELECT DISTINCT * FROM {name}) d) - (SELECT count(*) FROM (SELECT {key} FROM "
-            f"(SELECT DISTINCT * FROM {name}) d WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) = 1) g))::BIGINT "
-            f"AS rows_quarantined")
+            f"(SELECT count(*) FROM {single})::BIGINT AS rows_loaded, "
+            f"((SELECT count(*) FROM {distinct}) - (SELECT count(*) FROM {single}))::BIGINT AS rows_quarantined")
 
 
 # The counts the ingestion reports, computed directly from the raw tables.

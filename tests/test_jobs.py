@@ -11,7 +11,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from builders import TS, tables
+from builders import tables
 from oracle import compare
 
 from carepulse.operators.sequences import running_totals, segment_positions, with_neighbor
@@ -41,8 +41,7 @@ def test_ingest_quarantines_null_and_repeated_keys(spark, scratch_dir):
     # Made-up department rows: a copy, a key shared by two different rows, and a null key.
     dept = [(1, "A", "G", None), (1, "A", "G", None), (2, "B", "1", None), (2, "C", "1", None), (None, "D", "2", None),
             (3, "E", "3", None)]
-    for name in schema_of("department") and ["department"]:
-        spark.createDataFrame(dept, schema_of(name)).coalesce(1).write.parquet(f"{source}/{name}.parquet")
+    spark.createDataFrame(dept, schema_of("department")).coalesce(1).write.parquet(f"{source}/department.parquet")
     for name in ("doctor", "patient", "room", "appointment", "admission", "treatment", "prescription", "lab_test",
                  "lab_result", "invoice", "invoice_line"):
         spark.createDataFrame([], schema_of(name)).write.parquet(f"{source}/{name}.parquet")
@@ -122,7 +121,8 @@ def _brute_force_groups(people):
 
 
 def test_linkage_matches_union_find(spark, odd):
-    people = duckdb.execute(f"SELECT patient_id, first_name, last_name, dob, email FROM '{odd}/patient.parquet'").fetchall()
+    people = duckdb.execute(
+        f"SELECT patient_id, first_name, last_name, dob, email FROM '{odd}/patient.parquet'").fetchall()
     got = {r[0]: (r[1], r[2]) for r in patients.patient_record_linkage(spark, odd).collect()}
     assert got == _brute_force_groups(people)
 
@@ -144,7 +144,8 @@ def test_distinct_patients_per_month_within_two_percent(spark, sf001):
     got = {r[0]: (r[1], r[2]) for r in scheduling.monthly_distinct_patients_approx(spark, sf001).collect()}
     exact = duckdb.execute(
         f"SELECT CAST(date_trunc('month', appt_datetime) AS DATE), count(*), count(DISTINCT patient_id) FROM "
-        f"(SELECT DISTINCT * FROM '{sf001}/appointment.parquet') WHERE appt_datetime IS NOT NULL AND patient_id IS NOT NULL "
+        f"(SELECT DISTINCT * FROM '{sf001}/appointment.parquet') "
+        f"WHERE appt_datetime IS NOT NULL AND patient_id IS NOT NULL "
         f"GROUP BY 1").fetchall()
     assert len(got) == len(exact)
     for month, n, d in exact:
@@ -155,9 +156,11 @@ def test_distinct_patients_per_month_within_two_percent(spark, sf001):
 def test_stay_quantiles_within_two_percent(spark, odd):
     got = {r[0]: tuple(r[1:]) for r in stays.length_of_stay_quantiles(spark, odd).collect()}
     lengths = duckdb.execute(
-        f"SELECT r.ward, (epoch_us(a.discharge_date) - epoch_us(a.admit_date)) / 3600000000.0 FROM '{odd}/admission.parquet' a "
+        f"SELECT r.ward, (epoch_us(a.discharge_date) - epoch_us(a.admit_date)) / 3600000000.0 "
+        f"FROM '{odd}/admission.parquet' a "
         f"LEFT JOIN '{odd}/room.parquet' r ON r.room_id = a.room_id "
-        f"WHERE a.admit_date IS NOT NULL AND a.discharge_date IS NOT NULL AND a.discharge_date >= a.admit_date").fetchall()
+        f"WHERE a.admit_date IS NOT NULL AND a.discharge_date IS NOT NULL "
+        f"AND a.discharge_date >= a.admit_date").fetchall()
     by_ward = {}
     for ward, h in lengths:
         by_ward.setdefault(ward, []).append(h)
@@ -231,8 +234,9 @@ def test_readmission_model_beats_chance_on_later_stays(spark, sf01):
                 .withColumn("label", F.col("readmitted_30d").cast("double")))
     auc = BinaryClassificationEvaluator(rawPredictionCol="readmission_probability", labelCol="label").evaluate(held_out)
     assert auc > 0.55
-    assert scored.count() == Tables(spark, sf01).admission.where("discharge_date IS NOT NULL AND patient_id IS NOT NULL "
-                                                                 "AND admit_date IS NOT NULL").count()
+    discharged = Tables(spark, sf01).admission.where(
+        "discharge_date IS NOT NULL AND patient_id IS NOT NULL AND admit_date IS NOT NULL")
+    assert scored.count() == discharged.count()
 
 
 # --- invariants ----------------------------------------------------------------------------------------
