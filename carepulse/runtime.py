@@ -7,8 +7,10 @@ session has none (a laptop or a test), one is set under the session's warehouse
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +63,43 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path is a single file (rather than a folder of part files)."""
     status = _status(spark, path)
     return status is not None and status.isFile()
+
+
+# --- append-only output folders ------------------------------------------------------------------------
+#
+# Jobs that rerun (ingestion) or write after every micro-batch (streams) never delete or overwrite earlier
+# output: each run or batch writes a new folder and marks it complete when done, and readers take the
+# latest complete folder. A run that stopped half-way leaves an unmarked folder that readers ignore, and a
+# rerun supersedes earlier output without duplicating rows. Superseded folders stay until an operator
+# removes them.
+
+COMPLETE_MARKER = "_COMPLETE"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def new_output_dir(base: str, label: str) -> str:
+    """A fresh, sortable folder name under ``base``: ``<label>-<UTC time>-<random>``."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{base.rstrip('/')}/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    fs, hpath = _fs(spark, f"{folder}/{COMPLETE_MARKER}")
+    fs.create(hpath, False).close()
+
+
+def latest_complete(spark: SparkSession, base: str, label: str) -> str | None:
+    """The newest folder ``base/<label>-...`` that carries the completion marker, or None."""
+    fs, hpath = _fs(spark, base)
+    if not fs.exists(hpath):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()), reverse=True)
+    for name in names:
+        if name.startswith(f"{label}-") and fs.exists(_fs(spark, f"{base.rstrip('/')}/{name}/{COMPLETE_MARKER}")[1]):
+            return f"{base.rstrip('/')}/{name}"
+    return None

@@ -4,8 +4,11 @@ For each table: read with the declared schema; collapse rows identical in every
 combines copies map-side, so even a key delivered thousands of times is reduced before the shuffle); set
 aside, with all their copies, rows whose key is null or still repeated after the collapse; write the rest
 unchanged as the typed table. Repeated keys are found with a grouped count and removed with a semi/anti join,
-which adaptive execution can split when one key is very large. Outputs are written with ``overwrite``, so a
-rerun after a stop replaces partial output instead of adding to it.
+which adaptive execution can split when one key is very large.
+
+Each run writes into a new run folder under the target and marks it complete at the end; ``latest_run``
+finds the newest complete run. A run that stopped half-way is never read, and a rerun supersedes earlier
+runs without duplicating rows and without deleting anything.
 """
 
 from __future__ import annotations
@@ -17,9 +20,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.runtime import job_dir
+from carepulse.runtime import job_dir, latest_complete, mark_complete, new_output_dir
 from carepulse.sources.schema import TABLE_NAMES, primary_key
-from carepulse.sources.tables import load, table_path
+from carepulse.sources.tables import Tables, load, table_path
+
+
+RUN_LABEL = "run"
 
 
 def split_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -33,7 +39,7 @@ def split_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 
 def ingest_tables(spark: SparkSession, source: str, target: str,
                   tables: tuple[str, ...] = TABLE_NAMES, parallel: int = 4) -> None:
-    """Write ``target/tables/<name>`` and ``target/quarantine/<name>`` for every table of ``source``.
+    """Write ``target/tables/<name>.parquet`` and ``target/quarantine/<name>.parquet`` for every table.
 
     Tables are independent, so their jobs are submitted from a few threads and share the cluster.
     """
@@ -41,8 +47,8 @@ def ingest_tables(spark: SparkSession, source: str, target: str,
         rows = load(spark, table_path(source, name), name).dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             good, bad = split_by_key(rows, primary_key(name))
-            good.write.mode("overwrite").parquet(f"{target}/tables/{name}")
-            bad.write.mode("overwrite").parquet(f"{target}/quarantine/{name}")
+            good.write.parquet(table_path(f"{target}/tables", name))
+            bad.write.parquet(table_path(f"{target}/quarantine", name))
         finally:
             rows.unpersist()
 
@@ -61,8 +67,8 @@ def ingest_report(spark: SparkSession, source: str, target: str,
     counts = []
     for name in tables:
         for kind, df in (("read", load(spark, table_path(source, name), name)),
-                         ("loaded", load(spark, f"{target}/tables/{name}", name)),
-                         ("quarantined", load(spark, f"{target}/quarantine/{name}", name))):
+                         ("loaded", load(spark, table_path(f"{target}/tables", name), name)),
+                         ("quarantined", load(spark, table_path(f"{target}/quarantine", name), name))):
             counts.append(df.agg(F.count(F.lit(1)).alias("n"))
                           .select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), "n"))
     stacked = reduce(lambda a, b: a.unionByName(b), counts)
@@ -77,12 +83,27 @@ def ingest_report(spark: SparkSession, source: str, target: str,
 def ingest_clinical_extract(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load every extract table into typed tables plus quarantine, and report the counts per table.
 
-    ``target`` defaults to a stable folder for ``source`` under the session's shared folder, so running
-    the job twice on the same input replaces the same outputs.
+    Writes a new complete run under ``target`` (by default a stable folder for ``source`` in the session's
+    shared folder) and reports the counts of that run.
     """
-    target = target or job_dir(spark, "clinical_extract", source)
-    ingest_tables(spark, source, target)
-    return ingest_report(spark, source, target)
+    base = target or job_dir(spark, "clinical_extract", source)
+    run = new_output_dir(base, RUN_LABEL)
+    ingest_tables(spark, source, run)
+    mark_complete(spark, run)
+    return ingest_report(spark, source, run)
+
+
+def latest_run(spark: SparkSession, target: str) -> str | None:
+    """Folder of the newest complete ingestion run under ``target`` (holding ``tables/`` and ``quarantine/``)."""
+    return latest_complete(spark, target, RUN_LABEL)
+
+
+def ingested_tables(spark: SparkSession, target: str) -> Tables:
+    """The typed, de-duplicated tables of the newest complete ingestion run, ready for the reports."""
+    run = latest_run(spark, target)
+    if run is None:
+        raise FileNotFoundError(f"no complete ingestion run under {target}")
+    return Tables(spark, location=f"{run}/tables")
 
 
 def _ingest_counts_sql(name: str) -> str:

@@ -31,8 +31,11 @@ def load(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> Da
     return spark.read.schema(schema_of(table)).format(fmt).load(path)
 
 
-def save(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write a table or result as Parquet, optionally partitioned (e.g. by month) for partition pruning."""
+def save(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write a table or result as Parquet, optionally partitioned (e.g. by month) for partition pruning.
+
+    By default an existing path is an error; pass ``mode="overwrite"`` to replace it deliberately.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

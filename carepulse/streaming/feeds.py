@@ -1,10 +1,10 @@
 """Structured Streaming jobs over the appointment and lab result feeds.
 
 Both read a table's files as a stream in arrival order, keep their state in a checkpoint folder (so a
-restart resumes where it stopped, without losing or double-counting rows) and write their current result
-to a Parquet table after every micro-batch. Each batch replaces the table with the full current result
-(complete output mode), which makes a re-executed batch harmless: writing the same state twice gives the
-same table.
+restart resumes where it stopped, without losing or double-counting rows) and publish their full current
+result (complete output mode) after every micro-batch as a new folder under the output, marked complete
+when written. ``read_output`` returns the newest complete one, so a batch that is re-executed after a
+failure, or stopped half-way, can never leave a mixed or partial table, and nothing is ever overwritten.
 
 State grows with the number of distinct keys (appointment ids, or patient and test pairs), not with time;
 for very large feeds use the RocksDB state store provider
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.runtime import is_file, job_dir, path_exists
+from carepulse.runtime import is_file, job_dir, latest_complete, mark_complete, new_output_dir
 from carepulse.sources.schema import schema_of
 
 
@@ -32,8 +32,12 @@ def read_feed(spark: SparkSession, location: str, table: str, max_files_per_trig
 
 
 def _run_to_table(result: DataFrame, output: str, checkpoint: str, available_now: bool = True):
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+    spark = result.sparkSession
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        folder = new_output_dir(output, f"{BATCH_LABEL}-{epoch:012d}")
+        batch.write.parquet(folder)
+        mark_complete(spark, folder)
 
     writer = (result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(write))
@@ -44,11 +48,19 @@ def _run_to_table(result: DataFrame, output: str, checkpoint: str, available_now
     return query
 
 
+BATCH_LABEL = "batch"
+
+
+def read_output(spark: SparkSession, output: str, schema) -> DataFrame:
+    """The newest complete result a stream published under ``output`` (empty before the first batch)."""
+    folder = latest_complete(spark, output, BATCH_LABEL)
+    if folder is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
+
+
 def _read_result(spark: SparkSession, output: str, result: DataFrame) -> DataFrame:
-    """The table a stream wrote, or an empty table of the same columns when no batch has run yet."""
-    if path_exists(spark, output):
-        return spark.read.schema(result.schema).parquet(output).select(*result.columns)
-    return spark.createDataFrame([], result.schema)
+    return read_output(spark, output, result.schema).select(*result.columns)
 
 
 def appointment_daily_counts(feed: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from oracle import compare
 
 from carepulse.operators.sequences import running_totals, segment_positions, with_neighbor
 from carepulse.plans import models, patients, scheduling, stays
-from carepulse.sources.ingest import INGEST_CLINICAL_EXTRACT_SQL, ingest_clinical_extract
+from carepulse.sources.ingest import INGEST_CLINICAL_EXTRACT_SQL, ingest_clinical_extract, ingested_tables, latest_run
 from carepulse.sources.schema import schema_of
 from carepulse.sources.tables import Tables
 from carepulse.streaming import feeds
@@ -27,12 +27,23 @@ from carepulse.streaming import feeds
 def test_ingest_counts_law_and_rerun(spark, odd, scratch_dir):
     first = ingest_clinical_extract(spark, odd, scratch_dir)
     compare(first, odd, INGEST_CLINICAL_EXTRACT_SQL)
+    first_run = latest_run(spark, scratch_dir)
     again = sorted(tuple(r) for r in ingest_clinical_extract(spark, odd, scratch_dir).collect())
     assert again == sorted(tuple(r) for r in first.collect())
+    assert latest_run(spark, scratch_dir) != first_run
+    loaded_tables = ingested_tables(spark, scratch_dir)
     for name, read, loaded, quarantined in again:
         distinct = duckdb.execute(f"SELECT count(*) FROM (SELECT DISTINCT * FROM '{odd}/{name}.parquet')").fetchone()[0]
         assert read == loaded + quarantined + (read - distinct)
-        assert spark.read.parquet(f"{scratch_dir}/tables/{name}").count() == loaded
+        assert loaded_tables.raw(name).count() == loaded
+
+
+def test_stopped_run_is_never_read(spark, odd, scratch_dir):
+    ingest_clinical_extract(spark, odd, scratch_dir)
+    done = latest_run(spark, scratch_dir)
+    # A run folder without its completion marker stands for a run that stopped half-way.
+    spark.range(1).write.parquet(f"{scratch_dir}/run-99991231T000000000000-deadbeef/tables/department.parquet")
+    assert latest_run(spark, scratch_dir) == done
 
 
 def test_ingest_quarantines_null_and_repeated_keys(spark, scratch_dir):
@@ -47,7 +58,7 @@ def test_ingest_quarantines_null_and_repeated_keys(spark, scratch_dir):
         spark.createDataFrame([], schema_of(name)).write.parquet(f"{source}/{name}.parquet")
     report = {r[0]: tuple(r[1:]) for r in ingest_clinical_extract(spark, source, out).collect()}
     assert report["department"] == (6, 2, 3)
-    assert sorted(r[0] for r in spark.read.parquet(f"{out}/tables/department").collect()) == [1, 3]
+    assert sorted(r[0] for r in ingested_tables(spark, out).raw("department").collect()) == [1, 3]
     assert report["doctor"] == (0, 0, 0)
 
 
