@@ -63,6 +63,20 @@ def _read_result(spark: SparkSession, output: str, result: DataFrame) -> DataFra
     return read_output(spark, output, result.schema).select(*result.columns)
 
 
+def _locations(spark: SparkSession, job: str, source: str, output: str | None,
+               checkpoint: str | None) -> tuple[str, str]:
+    """Output and checkpoint folders: the caller's (to resume a running feed), or a fresh run folder.
+
+    Without explicit folders every call is a new run over the whole feed, kept under the shared folder.
+    """
+    if output is None and checkpoint is None:
+        run = new_output_dir(job_dir(spark, job, source), "run")
+        return f"{run}/table", f"{run}/checkpoint"
+    if output is None or checkpoint is None:
+        raise ValueError("pass both output and checkpoint to resume a stream, or neither for a fresh run")
+    return output, checkpoint
+
+
 def appointment_daily_counts(feed: DataFrame) -> DataFrame:
     """Distinct bookings per visit day and status from a (streaming or batch) appointment feed.
 
@@ -77,10 +91,11 @@ def appointment_daily_counts(feed: DataFrame) -> DataFrame:
 def appointment_feed_daily_counts(spark: SparkSession, source: str, output: str | None = None,
                                   checkpoint: str | None = None, max_files_per_trigger: int | None = None,
                                   available_now: bool = True) -> DataFrame:
-    """Maintain bookings per visit day and status from the appointment feed; returns the written table."""
-    home = job_dir(spark, "appointment_feed_daily_counts", source)
-    output = output or f"{home}/table"
-    checkpoint = checkpoint or f"{home}/checkpoint"
+    """Maintain bookings per visit day and status from the appointment feed; returns the written table.
+
+    Pass the same ``output`` and ``checkpoint`` again to resume after a stop or when new files arrive.
+    """
+    output, checkpoint = _locations(spark, "appointment_feed_daily_counts", source, output, checkpoint)
     feed = read_feed(spark, source, "appointment", max_files_per_trigger)
     result = appointment_daily_counts(feed)
     query = _run_to_table(result, output, checkpoint, available_now)
@@ -113,10 +128,11 @@ def latest_results(feed: DataFrame) -> DataFrame:
 def lab_result_latest_stream(spark: SparkSession, source: str, output: str | None = None,
                              checkpoint: str | None = None, max_files_per_trigger: int | None = None,
                              available_now: bool = True) -> DataFrame:
-    """Maintain each patient's latest result per test from the lab result feed; returns the written table."""
-    home = job_dir(spark, "lab_result_latest_stream", source)
-    output = output or f"{home}/table"
-    checkpoint = checkpoint or f"{home}/checkpoint"
+    """Maintain each patient's latest result per test from the lab result feed; returns the written table.
+
+    Pass the same ``output`` and ``checkpoint`` again to resume after a stop or when new files arrive.
+    """
+    output, checkpoint = _locations(spark, "lab_result_latest_stream", source, output, checkpoint)
     feed = read_feed(spark, source, "lab_result", max_files_per_trigger)
     result = latest_results(feed)
     query = _run_to_table(result, output, checkpoint, available_now)
