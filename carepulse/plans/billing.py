@@ -310,3 +310,38 @@ SELECT p.patient_id, p.first_name || ' ' || p.last_name AS patient_name, a.avg_i
 FROM a JOIN patient p USING (patient_id)
 ORDER BY avg_inv_amount DESC NULLS FIRST, patient_id LIMIT 10
 """
+
+
+# --- ageing --------------------------------------------------------------------------------------------
+
+AGEING_BANDS = ("0-30 days", "31-60 days", "61-90 days", "90+ days")
+
+
+def invoice_ageing(spark: SparkSession, source: Source, as_of=REPORT_DATE) -> DataFrame:
+    """Outstanding invoice amounts by age on ``as_of``, for collections.
+
+    An invoice is outstanding when it is dated on or before ``as_of`` and its total minus paid amount is
+    above zero (both known); its age is the calendar days from its date to ``as_of``. One row per age band
+    that has outstanding invoices: ageing_band, invoices, amount_due.
+    """
+    t = Tables.of(spark, source)
+    ref = F.lit(as_date(as_of))
+    due = F.col("total_amount") - F.col("paid_amount")
+    open_invoices = t.invoice.where((F.col("invoice_date") <= ref) & (due > 0))
+    age = F.datediff(ref, F.col("invoice_date"))
+    band = (F.when(age <= 30, AGEING_BANDS[0]).when(age <= 60, AGEING_BANDS[1])
+            .when(age <= 90, AGEING_BANDS[2]).otherwise(AGEING_BANDS[3]))
+    order = F.array_position(F.array(*[F.lit(b) for b in AGEING_BANDS]), F.col("ageing_band"))
+    return (open_invoices.groupBy(band.alias("ageing_band"))
+            .agg(F.count(F.lit(1)).alias("invoices"), money(F.sum(due)).alias("amount_due"))
+            .orderBy(order))
+
+
+INVOICE_AGEING_SQL = """
+WITH o AS (SELECT DATE '2025-11-15' - invoice_date AS age, total_amount - paid_amount AS due FROM invoice
+           WHERE invoice_date <= DATE '2025-11-15' AND total_amount - paid_amount > 0)
+SELECT CASE WHEN age <= 30 THEN '0-30 days' WHEN age <= 60 THEN '31-60 days' WHEN age <= 90 THEN '61-90 days'
+            ELSE '90+ days' END AS ageing_band,
+       count(*)::BIGINT AS invoices, CAST(sum(due) AS DECIMAL(38, 2)) AS amount_due
+FROM o GROUP BY 1
+"""

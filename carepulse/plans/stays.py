@@ -347,3 +347,22 @@ c AS (SELECT days.census_date, s.ward, count(*) AS inpatients FROM days JOIN s
 b AS (SELECT ward, sum(bed_count) AS beds FROM room WHERE ward IS NOT NULL GROUP BY 1)
 SELECT c.census_date, c.ward, c.inpatients::BIGINT AS inpatients, b.beds::BIGINT AS beds FROM c LEFT JOIN b USING (ward)
 """
+
+
+def bed_occupancy_rate(spark: SparkSession, source: Source, start=dt.date(2025, 1, 1),
+                       end=REPORT_DATE) -> DataFrame:
+    """Share of a ward's beds occupied at midnight, per ward and day, from the ward census.
+
+    occupancy_rate = inpatients / beds; null when the ward's bed count is unknown or zero. Stays without a
+    known ward are left out, since they have no beds to fill.
+    """
+    census = daily_ward_census(spark, source, start, end).where(F.col("ward").isNotNull())
+    rate = F.when(F.col("beds") > 0, F.col("inpatients").cast(T.DoubleType()) / F.col("beds"))
+    return census.select("census_date", "ward", "inpatients", "beds", rate.alias("occupancy_rate"))
+
+
+BED_OCCUPANCY_RATE_SQL = f"""
+SELECT census_date, ward, inpatients, beds,
+       CASE WHEN beds > 0 THEN CAST(inpatients AS DOUBLE) / beds END AS occupancy_rate
+FROM ({DAILY_WARD_CENSUS_SQL}) c WHERE ward IS NOT NULL
+"""

@@ -296,3 +296,24 @@ def test_empty_tables(spark):
                    scheduling.doctor_scorecard, stays.care_episodes, stays.daily_ward_census,
                    patients.new_patients_by_month):
         assert rows(report(spark, t)) == []
+
+
+def test_invoice_ageing_bands(spark):
+    days = [0, 30, 31, 60, 61, 90, 91]
+    inv = [{"invoice_id": i, "invoice_date": dt.date(2025, 11, 15) - dt.timedelta(days=d), "total_amount": M("10.00"),
+            "paid_amount": M("4.00")} for i, d in enumerate(days)]
+    inv += [{"invoice_id": 100, "invoice_date": D("2025-11-01"), "total_amount": M("10.00"), "paid_amount": M("10.00")},
+            {"invoice_id": 101, "invoice_date": D("2025-11-20"), "total_amount": M("10.00"), "paid_amount": M("0.00")},
+            {"invoice_id": 102, "invoice_date": D("2025-11-01"), "total_amount": M("10.00")}]
+    got = rows(billing.invoice_ageing(spark, tables(spark, invoice=inv)))
+    assert got == [("0-30 days", 2, Decimal("12.00")), ("31-60 days", 2, Decimal("12.00")),
+                   ("61-90 days", 2, Decimal("12.00")), ("90+ days", 1, Decimal("6.00"))]
+
+
+def test_bed_occupancy_rate(spark):
+    rooms = [{"room_id": 1, "ward": "ICU", "bed_count": 4}, {"room_id": 2, "ward": "Annex", "bed_count": 0}]
+    adm = [{"admission_id": 1, "room_id": 1, "admit_date": TS("2025-11-14 10:00:00")},
+           {"admission_id": 2, "room_id": 2, "admit_date": TS("2025-11-14 10:00:00")},
+           {"admission_id": 3, "room_id": None, "admit_date": TS("2025-11-14 10:00:00")}]
+    got = rows(stays.bed_occupancy_rate(spark, tables(spark, room=rooms, admission=adm)))
+    assert sorted(got) == [(D("2025-11-15"), "Annex", 1, 0, None), (D("2025-11-15"), "ICU", 1, 4, 0.25)]
