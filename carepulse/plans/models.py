@@ -47,14 +47,11 @@ def _encoded(train: DataFrame, rows: DataFrame, key: str, label: str, name: str,
 
 
 def _fit(pipeline: Pipeline, train: DataFrame):
-    """Fit on a persisted copy of the training rows spread over at least the cluster's parallelism.
+    """Fit on a persisted copy of the training rows.
 
     The fit passes over its input many times (encoders, scaler, each optimiser iteration); keeping it in
     executor memory (spilling to disk) for the fit alone avoids re-deriving it each time.
     """
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < parallelism:
-        train = train.repartition(parallelism)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return pipeline.fit(train)
