@@ -99,11 +99,15 @@ def latest_run(spark: SparkSession, target: str) -> str | None:
 
 
 def ingested_tables(spark: SparkSession, target: str) -> Tables:
-    """The typed, de-duplicated tables of the newest complete ingestion run, ready for the reports."""
+    """The typed, de-duplicated tables of the newest complete ingestion run, ready for the reports.
+
+    Their rows carry no identical copies, so reports read through them skip the collapsing shuffle: ingest
+    once, then report many times.
+    """
     run = latest_run(spark, target)
     if run is None:
         raise FileNotFoundError(f"no complete ingestion run under {target}")
-    return Tables(spark, location=f"{run}/tables")
+    return Tables(spark, location=f"{run}/tables", deduplicated=True)
 
 
 def _ingest_counts_sql(name: str) -> str:

@@ -51,12 +51,15 @@ class Tables:
     """Lazy access to the twelve extract tables of one location."""
 
     def __init__(self, spark: SparkSession, location: str | None = None,
-                 frames: dict[str, DataFrame] | None = None, fmt: str = "parquet"):
+                 frames: dict[str, DataFrame] | None = None, fmt: str = "parquet", deduplicated: bool = False):
+        """``deduplicated=True`` declares that no table carries identical copies (as after ingestion), so
+        reports skip the collapsing shuffle."""
         if location is None and frames is None:
             raise ValueError("Tables needs a location or a dict of DataFrames")
         self.spark = spark
         self.location = location
         self.fmt = fmt
+        self.deduplicated = deduplicated
         self._frames = dict(frames or {})
         self._raw: dict[str, DataFrame] = {}
         self._clean: dict[tuple, DataFrame] = {}
@@ -81,11 +84,11 @@ class Tables:
         cache_key = (name, columns)
         if cache_key not in self._clean:
             df = self.raw(name)
-            if name in REDELIVERED:
+            if name in REDELIVERED and not self.deduplicated:
                 key = primary_key(name)
                 df = unique_rows(df.select(*dict.fromkeys([key, *columns])) if columns else df)
             elif columns:
-                df = df.select(*columns)
+                df = df.select(*dict.fromkeys([primary_key(name), *columns]) if name in REDELIVERED else columns)
             self._clean[cache_key] = df
         return self._clean[cache_key]
 

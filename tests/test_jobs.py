@@ -38,6 +38,15 @@ def test_ingest_counts_law_and_rerun(spark, odd, scratch_dir):
         assert loaded_tables.raw(name).count() == loaded
 
 
+def test_reports_on_ingested_tables_match_raw_extract(spark, odd, scratch_dir):
+    ingest_clinical_extract(spark, odd, scratch_dir)
+    clean = ingested_tables(spark, scratch_dir)
+    assert "Aggregate" not in clean.table("appointment", "doctor_id")._jdf.queryExecution().optimizedPlan().toString()
+    for report in (scheduling.busiest_doctors, scheduling.doctor_scorecard, patients.patient_summary,
+                   stays.readmissions_30_days):
+        assert sorted(map(tuple, report(spark, clean).collect())) == sorted(map(tuple, report(spark, odd).collect()))
+
+
 def test_stopped_run_is_never_read(spark, odd, scratch_dir):
     ingest_clinical_extract(spark, odd, scratch_dir)
     done = latest_run(spark, scratch_dir)
