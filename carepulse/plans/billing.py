@@ -135,8 +135,7 @@ def outstanding_balances(spark: SparkSession, source: Source) -> DataFrame:
     """Patients who still owe money (amount due above zero)."""
     t = Tables.of(spark, source)
     return (people(t, "patient", "patient_name", "skip").join(_due(t).where(F.col("_due") > 0), "patient_id", "inner")
-            .select("patient_id", "patient_name", money(F.col("_due")).alias("total_due"))
-            .orderBy(F.col("total_due").desc(), "patient_id"))
+            .select("patient_id", "patient_name", money(F.col("_due")).alias("total_due")))
 
 
 OUTSTANDING_BALANCES_SQL = f"""
@@ -165,8 +164,7 @@ def latest_invoice_per_patient(spark: SparkSession, source: Source) -> DataFrame
                             [F.col("invoice_date").isNotNull(), F.col("invoice_date"), F.col("invoice_id")],
                             ["invoice_date", "total_amount"])
     return (people(t, "patient", "patient_name", "strict").join(latest, "patient_id", "left")
-            .select("patient_id", "patient_name", F.col("invoice_date").alias("last_invoice_date"), "total_amount")
-            .orderBy("patient_id"))
+            .select("patient_id", "patient_name", F.col("invoice_date").alias("last_invoice_date"), "total_amount"))
 
 
 LATEST_INVOICE_PER_PATIENT_SQL = """
@@ -192,8 +190,7 @@ def billing_year_over_year(spark: SparkSession, source: Source, year: int = 2025
     return (people(t, "patient", "patient_name", "strict").join(per_patient, "patient_id", "left")
             .select("patient_id", "patient_name",
                     F.coalesce(money(F.col("_prev")), _zero_money()).alias("previous_year_bill"),
-                    F.coalesce(money(F.col("_cur")), _zero_money()).alias("current_year_bill"))
-            .orderBy("patient_id"))
+                    F.coalesce(money(F.col("_cur")), _zero_money()).alias("current_year_bill")))
 
 
 BILLING_YEAR_OVER_YEAR_SQL = """

@@ -119,8 +119,7 @@ def complex_cases(spark: SparkSession, source: Source, patterns: Sequence[str] =
     stays = having_all(t.treatment, "admission_id", [desc.contains(p.lower()) for p in patterns])
     return (stays.join(t.admission.select("admission_id", "patient_id"), "admission_id", "inner")
             .join(people(t, "patient", "patient_name", "strict"), "patient_id", "inner")
-            .select("admission_id", "patient_id", "patient_name")
-            .orderBy("patient_id", "admission_id"))
+            .select("admission_id", "patient_id", "patient_name"))
 
 
 COMPLEX_CASES_SQL = """
@@ -166,8 +165,7 @@ def active_prescriptions(spark: SparkSession, source: Source, as_of=REPORT_DATE)
     day = F.lit(as_date(as_of))
     active = t.prescription.where((F.col("start_date") <= day) & (F.col("end_date") >= day))
     return (active.join(people(t, "patient", "patient_name", "strict"), "patient_id", "inner")
-            .select("patient_id", "patient_name", "med_id", "dosage", "freq", "notes")
-            .orderBy("patient_id", "med_id"))
+            .select("patient_id", "patient_name", "med_id", "dosage", "freq", "notes"))
 
 
 ACTIVE_PRESCRIPTIONS_SQL = """

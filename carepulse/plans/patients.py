@@ -72,8 +72,7 @@ def _visits(t: Tables, start, end, end_inclusive: bool) -> DataFrame:
 def _frequent(t: Tables, visits: DataFrame, keep) -> DataFrame:
     total = F.col("no_of_appointments") + F.col("no_of_admissions")
     return (people(t, "patient", "name", "skip").join(visits.where(keep(total)), "patient_id", "inner")
-            .select("patient_id", "name", "no_of_appointments", "no_of_admissions", total.alias("total_visit"))
-            .orderBy("patient_id"))
+            .select("patient_id", "name", "no_of_appointments", "no_of_admissions", total.alias("total_visit")))
 
 
 def frequent_visitors_last_year(spark: SparkSession, source: Source, as_of=REPORT_DATE,
@@ -179,7 +178,7 @@ def duplicate_patients(spark: SparkSession, source: Source) -> DataFrame:
     t = Tables.of(spark, source)
     return (people(t, "patient", "patient_name", "strict", ("dob",))
             .groupBy("patient_name", "dob").agg(F.count(F.lit(1)).alias("cnt"))
-            .where(F.col("cnt") >= 2).orderBy(F.col("cnt").desc(), "patient_name", "dob"))
+            .where(F.col("cnt") >= 2))
 
 
 DUPLICATE_PATIENTS_SQL = """

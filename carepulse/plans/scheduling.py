@@ -245,8 +245,7 @@ def doctor_schedule_gaps(spark: SparkSession, source: Source, over_days: int = 7
             .where(F.col("gaps_between") > over_days))
     return (people(t, "doctor", "doctor_name", "strict").join(gaps, "doctor_id", "inner")
             .select("doctor_id", "doctor_name", F.col("appt_date").alias("appt_datetime"), "next_appt_date",
-                    F.col("gaps_between").cast(T.IntegerType()).alias("gaps_between"))
-            .orderBy("doctor_id", "appt_datetime"))
+                    F.col("gaps_between").cast(T.IntegerType()).alias("gaps_between")))
 
 
 DOCTOR_SCHEDULE_GAPS_SQL = """

@@ -118,8 +118,7 @@ def _readmission_rows(t: Tables, stays: DataFrame, keep) -> DataFrame:
             .select("patient_id", "patient_name", F.to_date("admit_date").alias("admit_date"),
                     F.to_date("discharge_date").alias("discharge_date"),
                     F.to_date("next_admit_date").alias("next_admit_date"),
-                    F.col("_gap").cast(T.IntegerType()).alias("gaps_between_next_admit"))
-            .orderBy("patient_id", "admit_date"))
+                    F.col("_gap").cast(T.IntegerType()).alias("gaps_between_next_admit")))
 
 
 def readmissions_30_days(spark: SparkSession, source: Source, under_days: int = 30) -> DataFrame:
@@ -211,7 +210,7 @@ def room_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     """Stays with status 'Admitted' per room, for rooms with at least one (no date test, no cap)."""
     t = Tables.of(spark, source)
     return (t.room.select("ward", "room_id").join(_admitted_per_room(t), "room_id", "inner")
-            .select("ward", "room_id", "admitted_bed").orderBy("ward", "room_id"))
+            .select("ward", "room_id", "admitted_bed"))
 
 
 ROOM_OCCUPANCY_SQL = """
@@ -260,8 +259,7 @@ def free_beds_by_room(spark: SparkSession, source: Source, ward: str = "ICU") ->
     admitted = F.coalesce(F.col("admitted_bed"), F.lit(0)).cast(T.LongType())
     return (rooms.join(_admitted_per_room(t), "room_id", "left")
             .select("ward", "room_id", "bed_count", admitted.alias("admitted_bed"),
-                    F.greatest(F.col("bed_count") - admitted, F.lit(0)).cast(T.LongType()).alias("bed_available"))
-            .orderBy("room_id"))
+                    F.greatest(F.col("bed_count") - admitted, F.lit(0)).cast(T.LongType()).alias("bed_available")))
 
 
 FREE_BEDS_BY_ROOM_SQL = """
@@ -279,9 +277,8 @@ def room_idle_time(spark: SparkSession, source: Source, as_of=REPORT_DATE) -> Da
     last = (t.admission.where(F.col("status") == "Discharged").groupBy("room_id")
             .agg(F.max("discharge_date").alias("last_discharge")))
     days = day_diff(F.lit(as_date(as_of)), "last_discharge")
-    return (last.select("room_id", "last_discharge",
-                        F.concat(days.cast(T.StringType()), F.lit(" days")).alias("room_empty"))
-            .orderBy(F.col("room_id").asc_nulls_last()))
+    return last.select("room_id", "last_discharge",
+                       F.concat(days.cast(T.StringType()), F.lit(" days")).alias("room_empty"))
 
 
 ROOM_IDLE_TIME_SQL = """

@@ -144,7 +144,7 @@ def test_icu_free_beds(spark):
     adm += [{"admission_id": 20 + i, "room_id": 3, "status": "Admitted"} for i in range(5)]
     t = tables(spark, room=rooms, admission=adm)
     assert rows(stays.icu_free_beds_total(spark, t)) == [(3,)]
-    assert [r[4] for r in rows(stays.free_beds_by_room(spark, t))] == [4, 3, 0]
+    assert [r[4] for r in sorted(rows(stays.free_beds_by_room(spark, t)), key=lambda r: r[1])] == [4, 3, 0]
 
 
 def test_census_counts_midnight_presence(spark):
