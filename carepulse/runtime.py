@@ -30,15 +30,16 @@ def _configured(spark: SparkSession) -> str | None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared working folder of this session, setting the checkpoint folder only when it is unset."""
     root = _configured(spark)
-    if root is None:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return os.path.dirname(current.rstrip("/"))
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_carepulse"
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/checkpoints")
-    return root.rstrip("/")
+    if root is not None:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return os.path.dirname(current.rstrip("/"))
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_carepulse"
+    spark.sparkContext.setCheckpointDir(root + "/checkpoints")
+    return root
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
