@@ -29,3 +29,17 @@ def test_report_matches_sql(spark, request, data, module, report, sql):
 def test_every_report_module_has_sql():
     count = sum(1 for _ in _pairs())
     assert count >= 65
+
+
+@pytest.fixture
+def new_york(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("module,report,sql", list(_pairs()))
+def test_report_does_not_depend_on_session_time_zone(spark, sf001, new_york, module, report, sql):
+    mod = importlib.import_module(module)
+    compare(getattr(mod, report)(spark, sf001), sf001, getattr(mod, sql))
