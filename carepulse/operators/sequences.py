@@ -21,8 +21,10 @@ _B = "_day"
 
 
 def _in_day(df: DataFrame, key: str, time: str, tiebreak: str) -> tuple[DataFrame, Window]:
+    """Add the day column (kept when an earlier pass already added it, so that pass's partitioning by
+    entity and day is reused instead of shuffling again)."""
     w = Window.partitionBy(key, _B).orderBy(time, tiebreak)
-    return df.withColumn(_B, F.to_date(F.col(time))), w
+    return (df if _B in df.columns else df.withColumn(_B, F.to_date(F.col(time)))), w
 
 
 def _edges(base: DataFrame, w: Window) -> DataFrame:
@@ -32,10 +34,11 @@ def _edges(base: DataFrame, w: Window) -> DataFrame:
 
 
 def with_neighbor(df: DataFrame, key: str, time: str, tiebreak: str, cols: Sequence[str],
-                  direction: str = "next", prefix: str | None = None) -> DataFrame:
+                  direction: str = "next", prefix: str | None = None, keep_day: bool = False) -> DataFrame:
     """Add, for each row, ``cols`` of the next (or previous) row of the same ``key``.
 
     Adds ``<prefix><col>`` for each column and ``<prefix>exists`` (false for the last, or first, row).
+    With ``keep_day`` the day column stays, so a following day-split pass needs no new shuffle.
     """
     if direction not in ("next", "previous"):
         raise ValueError("direction must be 'next' or 'previous'")
@@ -55,7 +58,8 @@ def with_neighbor(df: DataFrame, key: str, time: str, tiebreak: str, cols: Seque
     new_cols = [F.when(inside, F.col(f"_in_{i}")).otherwise(F.col(f"_x_{i}")).alias(f"{prefix}{c}")
                 for i, c in enumerate(cols)]
     exists = (inside | F.coalesce(F.col("_x_exists"), F.lit(False))).alias(f"{prefix}exists")
-    return out.select(*df.columns, *new_cols, exists)
+    kept = [*df.columns, _B] if keep_day and _B not in df.columns else df.columns
+    return out.select(*kept, *new_cols, exists)
 
 
 def running_totals(df: DataFrame, key: str, time: str, tiebreak: str,

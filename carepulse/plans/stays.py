@@ -174,7 +174,8 @@ def care_episodes(spark: SparkSession, source: Source, within_days: int = 30) ->
     t = Tables.of(spark, source)
     stays = t.admission.where(F.col("patient_id").isNotNull() & F.col("admit_date").isNotNull()).select(
         "admission_id", "patient_id", "admit_date", "discharge_date")
-    seq = with_neighbor(stays, "patient_id", "admit_date", "admission_id", ["discharge_date"], "previous", "prev_")
+    seq = with_neighbor(stays, "patient_id", "admit_date", "admission_id", ["discharge_date"], "previous", "prev_",
+                        keep_day=True)
     continues = (F.col("prev_exists") & F.col("prev_discharge_date").isNotNull()
                  & (F.datediff(F.to_date("admit_date"), F.to_date("prev_discharge_date")) <= within_days))
     flagged = seq.withColumn("_starts", ~continues)
