@@ -1,9 +1,9 @@
 """Generic relational building blocks that know nothing about hospitals.
 
 Each takes column names and returns a lazy DataFrame. They are written so that a key holding a large share
-of all rows (one doctor, one placeholder patient) never lands whole in a single task: per-key picks are
-aggregates with a map-side partial step, and per-key top-n uses a window that Spark limits on both sides of
-the shuffle.
+of all rows (one doctor, one placeholder patient) never lands whole in a single task: per-key picks and
+top-n use rank filters over windows that Spark limits on both sides of the shuffle, and "has all of" is one
+grouped aggregate with a map-side partial step.
 """
 
 from __future__ import annotations
@@ -20,16 +20,17 @@ def _cols(names: str | Sequence[str]) -> list[str]:
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column],
                    payload: Sequence[str]) -> DataFrame:
-    """One row per key: the row that is greatest by ``order`` (a list of ascending sort expressions).
+    """One row per key: the row that is greatest by ``order`` (a list of expressions, compared in turn).
 
-    Implemented as ``max`` over a struct whose leading fields are the order expressions, so it is a plain
-    aggregate: each task keeps one candidate per key before the shuffle, however many rows a key has.
-    To rank nulls last, put ``x.isNotNull()`` before ``x``; to prefer smaller values, order by the negation.
+    Nulls compare lowest; to rank nulls last, put ``x.isNotNull()`` before ``x``; to prefer smaller values,
+    order by the negation. The pick is a ``row_number() = 1`` filter over a window, which Spark turns into a
+    group limit on both sides of the shuffle: each task keeps one candidate per key before rows move, however
+    many rows a key has.
     """
     keys = _cols(key)
-    order_fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    pick = F.max(F.struct(*order_fields, *[F.col(c).alias(c) for c in payload])).alias("_pick")
-    return df.groupBy(*keys).agg(pick).select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in payload])
+    w = Window.partitionBy(*keys).orderBy(*[o.desc_nulls_last() for o in order])
+    return (df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
+            .select(*keys, *payload))
 
 
 def top_n_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column], n: int,

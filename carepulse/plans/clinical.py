@@ -1,7 +1,7 @@
 """Treatment, prescription and laboratory reports.
 
-Picks of "the latest" or "the highest" row per patient are aggregates over a struct (one candidate per key
-and task before the shuffle). Where a report only takes maxima, the lab feed is read without collapsing its
+Picks of "the latest" or "the highest" row per patient are row-number filters that Spark limits to one
+candidate per key and task before the shuffle. Where a report only takes maxima, the lab feed is read without collapsing its
 re-delivered copies: a copy cannot change a maximum, so the de-duplication shuffle is skipped.
 """
 
