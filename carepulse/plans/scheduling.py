@@ -501,3 +501,32 @@ SELECT d.doctor_id, concat_ws(' ', d.first_name, d.last_name) AS doctor_name, co
 FROM doctor d LEFT JOIN ap USING (doctor_id) LEFT JOIN ad USING (doctor_id) LEFT JOIN pr USING (doctor_id)
      LEFT JOIN lo USING (doctor_id)
 """
+
+
+# --- hour of week --------------------------------------------------------------------------------------
+
+def doctor_utilisation_by_hour(spark: SparkSession, source: Source) -> DataFrame:
+    """Appointments per doctor by weekday (1 = Monday ... 7 = Sunday) and hour, for rota planning.
+
+    Dated appointments of doctors in the doctor table, copies once, any status; completed and no_shows count
+    the statuses 'Completed' and 'No-Show' exactly. One row per doctor, weekday and hour with appointments.
+    """
+    t = Tables.of(spark, source)
+    appts = t.table("appointment", "doctor_id", "appt_datetime", "status").where(
+        F.col("doctor_id").isNotNull() & F.col("appt_datetime").isNotNull())
+    weekday = ((F.dayofweek("appt_datetime") + 5) % 7 + 1).cast(T.IntegerType())
+    per_slot = (appts.groupBy("doctor_id", weekday.alias("weekday"),
+                              F.hour("appt_datetime").cast(T.IntegerType()).alias("hour"))
+                .agg(F.count(F.lit(1)).alias("appointments"),
+                     F.count_if(F.col("status") == "Completed").alias("completed"),
+                     F.count_if(F.col("status") == "No-Show").alias("no_shows")))
+    return per_slot.join(t.doctor.select("doctor_id"), "doctor_id", "left_semi")
+
+
+DOCTOR_UTILISATION_BY_HOUR_SQL = """
+WITH a AS (SELECT DISTINCT * FROM appointment WHERE doctor_id IS NOT NULL AND appt_datetime IS NOT NULL)
+SELECT doctor_id, CAST(isodow(appt_datetime) AS INTEGER) AS weekday, CAST(hour(appt_datetime) AS INTEGER) AS hour,
+       count(*)::BIGINT AS appointments, count(*) FILTER (WHERE status = 'Completed')::BIGINT AS completed,
+       count(*) FILTER (WHERE status = 'No-Show')::BIGINT AS no_shows
+FROM a WHERE doctor_id IN (SELECT doctor_id FROM doctor) GROUP BY 1, 2, 3
+"""

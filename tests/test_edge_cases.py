@@ -218,6 +218,15 @@ def test_recent_patients_order_and_copies(spark):
     assert rows(scheduling.doctor_recent_patients(spark, t)) == [(1, "A B", "13,15,12,11")]
 
 
+def test_hour_of_week_slots(spark):
+    appts = [_appt(1, 1, "2024-01-01 09:15", status="Completed"), _appt(2, 1, "2024-01-08 09:45", status="No-Show"),
+             _appt(3, 1, "2024-01-07 23:00"), _appt(4, 1, None), _appt(5, 9, "2024-01-01 09:00")]
+    appts.append(dict(appts[0]))
+    t = tables(spark, doctor=[{"doctor_id": 1}], appointment=appts)
+    got = sorted(rows(scheduling.doctor_utilisation_by_hour(spark, t)))
+    assert got == [(1, 1, 9, 2, 1, 1), (1, 7, 23, 1, 1, 0)]
+
+
 def test_copies_count_once(spark):
     appts = [_appt(1, 1, "2024-01-01 10:00"), _appt(1, 1, "2024-01-01 10:00"), _appt(2, 1, "2024-01-02 10:00")]
     t = tables(spark, doctor=[{"doctor_id": 1}], appointment=appts)
