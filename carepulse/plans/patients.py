@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from carepulse.functions.exprs import (add_months, age_years, as_date, midnight, midnight_after, money,
                                        month_year_label)
-from carepulse.operators.components import connected_components
+from carepulse.operators.components import component_of_edges, shared_key_edges
 from carepulse.plans.common import REPORT_DATE, people, registered
 from carepulse.sources.tables import Tables
 
@@ -208,8 +208,9 @@ def patient_record_linkage(spark: SparkSession, source: Source) -> DataFrame:
         "patient_id", F.concat_ws("\u0001", F.lit("name"), "dob", "f", "l").alias("key"))
     by_email = p.where(F.col("e").isNotNull()).select(
         "patient_id", F.concat_ws("\u0001", F.lit("email"), "dob", "e").alias("key"))
-    comps = connected_components(by_name.unionByName(by_email), node="patient_id", key="key")
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") >= 2)
+    links = shared_key_edges(by_name.unionByName(by_email), node="patient_id", key="key")
+    comps = component_of_edges(links).withColumnRenamed("node", "patient_id")
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (comps.join(sizes, "component", "inner")
             .select("patient_id", F.col("component").alias("person_id"), "group_size"))
 

@@ -1,8 +1,9 @@
 """Where jobs keep what they write between stages: the cluster's shared checkpoint folder.
 
 Iterative jobs cut their lineage with ``DataFrame.checkpoint()`` and streaming jobs keep their progress in
-checkpoint folders. Both belong in the shared folder the cluster names in ``spark.checkpoint.dir``. When a
-session has none (a laptop or a test), one is set under the session's warehouse folder.
+checkpoint folders. Both belong in the shared folder the cluster names in ``spark.checkpoint.dir``. A session
+on one machine (a laptop or a test) that has none gets one under its warehouse folder; on a cluster a missing
+setting is an error.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_carepulse"
     spark.sparkContext.setCheckpointDir(root + "/checkpoints")
     return root
