@@ -19,20 +19,23 @@ from carepulse.runtime import shared_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def targets(totals: DataFrame, weights: DataFrame, most_passes: int, total: float | None = None) -> DataFrame:
+def targets(totals: DataFrame, weights: DataFrame, most_passes: int, keep_all: bool = False) -> DataFrame:
     """(_source, _total, _target): words to take of each source.
 
-    ``total`` words (by default all there are) are shared by weight. No source gives more than ``most_passes``
-    times its words; what it can't give is shared among the others. Windows here see one row for each source.
+    As many words as there are get shared by weight. No source gives more than ``most_passes`` times its words; what
+    it can't give is shared among the others. With ``keep_all`` the mix grows until every source gives at least all
+    its words. Windows here see one row for each source.
     """
     by_need, rest = Window.orderBy(F.col("_most") / F.col("_weight"), "_source"), Window.orderBy(F.lit(0))
     before = F.coalesce(F.sum("_most").over(by_need.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     others = F.sum("_weight").over(by_need.rowsBetween(0, Window.unboundedFollowing))
-    wanted = F.lit(float(total)) if total is not None else F.sum("_total").over(rest).cast("double")
+    wanted = F.sum("_total").over(rest).cast("double")
+    unit = F.col("_total") / F.col("_weight") if keep_all else (wanted - before) / others
+    least = F.col("_total").cast("double") if keep_all else F.lit(0.0)
     return (totals.join(weights.toDF("_s", "_weight"), F.col("_source").eqNullSafe(F.col("_s")))
             .where("_weight > 0").withColumn("_most", F.col("_total") * F.lit(float(most_passes)))
-            .withColumn("_unit", (wanted - before) / others)
-            .select("_source", "_total", F.least("_most", F.max("_unit").over(rest) * F.col("_weight")).alias("_target")))
+            .withColumn("_unit", unit).withColumn("_share", F.max("_unit").over(rest) * F.col("_weight"))
+            .select("_source", "_total", F.greatest(least, F.least("_most", "_share")).alias("_target")))
 
 
 def _dealt(draws: DataFrame, levels: int, seed: int) -> DataFrame:
@@ -46,7 +49,7 @@ def _dealt(draws: DataFrame, levels: int, seed: int) -> DataFrame:
     return draws
 
 
-def mixture(docs: DataFrame, weights: DataFrame, most_passes: int = 3, total: float | None = None,
+def mixture(docs: DataFrame, weights: DataFrame, most_passes: int = 3, keep_all: bool = False,
             shard_levels: int = 6, blocks_per_shard: int = 64, seed: int = 17, id_col: str = "doc_id",
             text_col: str = "text", source_col: str = "source") -> DataFrame:
     """(id, source, size, source_size, target, taken, shards) for every row of ``docs``.
@@ -64,7 +67,7 @@ def mixture(docs: DataFrame, weights: DataFrame, most_passes: int = 3, total: fl
     totals = sizes.groupBy("_source").agg(F.sum("_size").alias("_total"))
     passes = F.floor(F.col("_target") / F.greatest("_total", F.lit(1)))
     all_words = F.sum("_total").over(Window.orderBy(F.lit(0)))
-    sources = targets(totals, weights, most_passes, total).select(
+    sources = targets(totals, weights, most_passes, keep_all).select(
         F.col("_source").alias("_s"), "_total", "_target", passes.alias("_passes"),
         (F.col("_target") - passes * F.col("_total")).alias("_rest"),
         F.ceil(F.greatest(F.lit(1.0), F.col("_total") * F.lit(float(blocks_per_shard << shard_levels))

@@ -66,5 +66,14 @@ def test_documents_repeat_as_taken(corpus):
     assert Counter(r.doc_id for r in got.collect()) == {i: n for i, n in times.items() if n}
 
 
+def test_every_document_can_stay(corpus):
+    sizes = Counter()
+    for r in corpus.collect():
+        sizes[r.source] += len((r.text or "").split())
+    weights = corpus.groupBy("source").agg(F.pow(F.count(F.lit(1)), F.lit(0.5)).alias("weight"))
+    rows = mixture(corpus, weights, keep_all=True).collect()
+    assert len(rows) == corpus.count() and all(1 <= len(r.shards) <= 3 for r in rows if sizes[r.source])
+
+
 def test_empty_table(corpus):
     assert mixture(corpus.limit(0), source_weights(corpus, F.lit(1))).count() == 0
