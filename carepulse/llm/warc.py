@@ -44,19 +44,21 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     header line. An empty table gives an archive without records.
     """
     payload = F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
-    rows = pages.select(F.col(id_col).alias("record_id"), F.regexp_replace(url_col, r"[\x00-\x20\x7F]", "%20").alias("url"),
-                        payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    rows = pages.select(F.col(id_col).alias("record_id"), F.col(url_col).alias("url"), payload.alias("payload"),
+                        F.sha2(payload, 256).alias("digest"))
     first = rows.groupBy("digest").agg(F.max("record_id").alias("response"))
-    rows = rows.join(first, "digest")
-    revisits = (F.octet_length("payload") >= least_revisit) & (F.col("record_id") != F.col("response"))
-    headers = F.concat(
+    described = rows.select("record_id", "digest", F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20").alias("url"),
+                            F.octet_length("payload").alias("size"), sha1_base32(F.col("payload")).alias("sha1"))
+    revisits = (F.col("size") >= least_revisit) & (F.col("record_id") != F.col("response"))
+    header = F.concat(
         F.lit("WARC/1.1\r\n"), _field("WARC-Type", F.when(revisits, "revisit").otherwise("response")),
         _field("WARC-Record-ID", record_uri(F.col("record_id"))), _field("WARC-Target-URI", F.col("url")),
-        _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), sha1_base32(F.col("payload")))),
+        _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         _field("WARC-Refers-To", F.when(revisits, record_uri(F.col("response")))),
-        _field("Content-Length", F.when(revisits, 0).otherwise(F.octet_length("payload")).cast("string")), F.lit("\r\n"))
-    rows.select("record_id", "digest", headers.alias("header")).write.parquet(f"{folder}/headers")
-    rows.where("record_id = response").select("digest", "payload").write.parquet(f"{folder}/payloads")
+        _field("Content-Length", F.when(revisits, 0).otherwise(F.col("size")).cast("string")), F.lit("\r\n"))
+    described.join(first, "digest").select("record_id", "digest", header.alias("header")).write.parquet(f"{folder}/headers")
+    stored = first.select(F.col("response").alias("record_id"))
+    rows.join(stored, "record_id", "left_semi").select("digest", "payload").write.parquet(f"{folder}/payloads")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
