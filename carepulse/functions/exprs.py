@@ -8,6 +8,7 @@ month labels and means that are rounded exactly once.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -115,13 +116,17 @@ def exact_mean(values: Column | str, scale: int) -> Column:
     """Aggregate: exact decimal mean of the non-null values, rounded once, halves away from zero.
 
     ``avg`` on decimals keeps only a few extra digits and rounding that again can move a value across a
-    half-cent. Dividing the exact decimal sum by the count at high scale and rounding once avoids it.
-    Null when there is no non-null value.
+    half-cent. Dividing whole units with integer arithmetic avoids it however many values there are. Values have at
+    most six decimals. Null when there is no non-null value.
     """
     v = F.col(values) if isinstance(values, str) else values
     n = F.count(v)
-    mean = F.sum(v) / n.cast(T.DecimalType(20, 0))
-    return F.when(n > 0, F.round(mean, scale)).cast(T.DecimalType(38, scale))
+    whole = T.DecimalType(38, 0)
+    total = F.sum(v)
+    units = (F.abs(total).cast(T.DecimalType(32, 6)) * F.lit(2_000_000)).cast(whole)
+    parts = (F.greatest(n, F.lit(1)) * F.lit(10 ** (6 - scale))).cast(T.DecimalType(28, 0))
+    mean = F.call_function("div", units + parts, parts * F.lit(2)) * F.signum(total).cast("long")
+    return F.when(n > 0, mean.cast(T.DecimalType(20, 0)) * F.lit(decimal.Decimal(1).scaleb(-scale))).cast(T.DecimalType(38, scale))
 
 
 def money(c: Column) -> Column:

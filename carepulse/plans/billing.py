@@ -146,7 +146,7 @@ SELECT * FROM ({PATIENT_BALANCES_SQL}) b WHERE total_due > 0
 def unbilled_patients(spark: SparkSession, source: Source) -> DataFrame:
     """Patients with no invoice at all, whatever its status."""
     t = Tables.of(spark, source)
-    billed = t.invoice.select("patient_id").where(F.col("patient_id").isNotNull())
+    billed = t.invoice.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
     return people(t, "patient", "patient_name", "skip").join(billed, "patient_id", "left_anti")
 
 
@@ -311,23 +311,27 @@ ORDER BY avg_inv_amount DESC NULLS FIRST, patient_id LIMIT 10
 
 # --- ageing --------------------------------------------------------------------------------------------
 
-AGEING_BANDS = ("0-30 days", "31-60 days", "61-90 days", "90+ days")
+AGEING_BANDS = ("0-30 days", "31-60 days", "61-90 days", "91+ days", "undated")
+NOT_COLLECTED = ("void", "cancelled", "canceled")
 
 
 def invoice_ageing(spark: SparkSession, source: Source, as_of=REPORT_DATE) -> DataFrame:
     """Outstanding invoice amounts by age on ``as_of``, for collections.
 
-    An invoice is outstanding when it is dated on or before ``as_of`` and its total minus paid amount is
-    above zero (both known); its age is the calendar days from its date to ``as_of``. One row per age band
-    that has outstanding invoices: ageing_band, invoices, amount_due.
+    An invoice is outstanding when it isn't dated after ``as_of``, is neither void nor cancelled (in any case and with
+    any spaces around) and its total minus paid amount is above zero (both known). Its age is the calendar days from
+    its date to ``as_of``; those without a date have a band of their own. One row per band that has outstanding
+    invoices: ageing_band, invoices, amount_due.
     """
     t = Tables.of(spark, source)
     ref = F.lit(as_date(as_of))
     due = F.col("total_amount") - F.col("paid_amount")
-    open_invoices = t.invoice.where((F.col("invoice_date") <= ref) & (due > 0))
+    collected = ~F.coalesce(F.lower(F.trim("status")).isin(*NOT_COLLECTED), F.lit(False))
+    known_by_now = F.col("invoice_date").isNull() | (F.col("invoice_date") <= ref)
+    open_invoices = t.invoice.where(known_by_now & collected & (due > 0))
     age = F.datediff(ref, F.col("invoice_date"))
     band = (F.when(age <= 30, AGEING_BANDS[0]).when(age <= 60, AGEING_BANDS[1])
-            .when(age <= 90, AGEING_BANDS[2]).otherwise(AGEING_BANDS[3]))
+            .when(age <= 90, AGEING_BANDS[2]).when(age > 90, AGEING_BANDS[3]).otherwise(AGEING_BANDS[4]))
     order = F.array_position(F.array(*[F.lit(b) for b in AGEING_BANDS]), F.col("ageing_band"))
     return (open_invoices.groupBy(band.alias("ageing_band"))
             .agg(F.count(F.lit(1)).alias("invoices"), money(F.sum(due)).alias("amount_due"))
@@ -336,9 +340,10 @@ def invoice_ageing(spark: SparkSession, source: Source, as_of=REPORT_DATE) -> Da
 
 INVOICE_AGEING_SQL = """
 WITH o AS (SELECT DATE '2025-11-15' - invoice_date AS age, total_amount - paid_amount AS due FROM invoice
-           WHERE invoice_date <= DATE '2025-11-15' AND total_amount - paid_amount > 0)
+           WHERE (invoice_date IS NULL OR invoice_date <= DATE '2025-11-15') AND total_amount - paid_amount > 0
+             AND coalesce(lower(trim(status)), '') NOT IN ('void', 'cancelled', 'canceled'))
 SELECT CASE WHEN age <= 30 THEN '0-30 days' WHEN age <= 60 THEN '31-60 days' WHEN age <= 90 THEN '61-90 days'
-            ELSE '90+ days' END AS ageing_band,
+            WHEN age > 90 THEN '91+ days' ELSE 'undated' END AS ageing_band,
        count(*)::BIGINT AS invoices, CAST(sum(due) AS DECIMAL(38, 2)) AS amount_due
 FROM o GROUP BY 1
 """

@@ -68,12 +68,12 @@ def _probability(name: str) -> Column:
 def _patient_history(appts: DataFrame, labelled: DataFrame) -> DataFrame:
     """Per labelled appointment: the patient's appointments and no-shows strictly before its booking time.
 
-    Outcome events sit at their visit time; each labelled appointment adds a query event at the moment it
+    Outcome events sit at their visit time, or where the visit was only entered later, at the time of entry; each labelled appointment adds a query event at the moment it
     was booked (its visit time when the booking time is unknown). Running totals over the merged sequence,
     with queries ordered before outcomes at equal times, count exactly the earlier visits.
     """
     outcomes = appts.where(F.col("patient_id").isNotNull() & F.col("appt_datetime").isNotNull()).select(
-        "patient_id", F.col("appt_datetime").alias("_t"),
+        "patient_id", F.greatest("appt_datetime", "created_at").alias("_t"),
         F.struct(F.lit(1).alias("k"), F.col("appointment_id").alias("id")).alias("_tb"),
         F.lit(1).alias("_n"), (F.col("status") == "No-Show").cast("int").alias("_ns"),
         (F.col("status") == "Completed").cast("int").alias("_nc"))

@@ -377,9 +377,9 @@ def zero_appointment_doctor_years(spark: SparkSession, source: Source, year: int
     t = Tables.of(spark, source)
     appts = t.table("appointment", "doctor_id", "appt_datetime").select(
         "doctor_id", "appointment_id", F.year("appt_datetime").alias("year"))
-    joined = people(t, "doctor", "doctor_name", "strict").join(appts, "doctor_id", "left")
-    groups = joined.groupBy("doctor_id", "doctor_name", "year").agg(
-        F.count("appointment_id").alias("no_of_appt"))
+    per_year = appts.groupBy("doctor_id", "year").agg(F.count("appointment_id").alias("no_of_appt"))
+    groups = people(t, "doctor", "doctor_name", "strict").join(per_year, "doctor_id", "left").withColumn(
+        "no_of_appt", F.coalesce("no_of_appt", F.lit(0).cast(T.LongType())))
     return groups.where((F.col("year") == year) & (F.col("no_of_appt") == 0)).select(
         "doctor_id", "doctor_name", F.col("year").cast(T.IntegerType()).alias("year"), "no_of_appt")
 
@@ -399,7 +399,7 @@ def inactive_doctors(spark: SparkSession, source: Source, year: int = 2024) -> D
     t = Tables.of(spark, source)
     start, end = _year_bounds(year)
     active = t.raw("appointment").where((F.col("appt_datetime") >= start) & (F.col("appt_datetime") < end)
-                                 & F.col("doctor_id").isNotNull()).select("doctor_id")
+                                 & F.col("doctor_id").isNotNull()).select("doctor_id").distinct()
     return people(t, "doctor", "doctor_name", "strict").join(active, "doctor_id", "left_anti")
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carepulse.functions.exprs import add_months, as_date, day_diff, elapsed_seconds, midnight, midnight_after
+from carepulse.functions.exprs import (add_months, as_date, date_lit, day_diff, elapsed_seconds, midnight,
+                                       midnight_after)
 from carepulse.operators.sequences import segment_positions, with_neighbor
-from carepulse.plans.common import REPORT_DATE, people, registered
+from carepulse.plans.common import REPORT_DATE, people
 from carepulse.sources.tables import Tables
 
 Source = "str | Tables"
@@ -128,7 +129,7 @@ def readmissions_30_days(spark: SparkSession, source: Source, under_days: int =
     gaps (overlapping stays) pass.
     """
     t = Tables.of(spark, source)
-    closed = registered(t.admission.where(F.col("discharge_date").isNotNull() & F.col("admit_date").isNotNull()), t)
+    closed = t.admission.dropna(subset=["patient_id", "admit_date", "discharge_date"])
     return _readmission_rows(t, closed, lambda g: g < under_days)
 
 
@@ -147,7 +148,7 @@ WHERE s.nxt IS NOT NULL AND CAST(s.nxt AS DATE) - CAST(s.discharge_date AS DATE)
 def readmissions_inclusive(spark: SparkSession, source: Source, max_days: int = 30) -> DataFrame:
     """Stays followed by the patient's next stay, open or closed, 0 to ``max_days`` days after discharge."""
     t = Tables.of(spark, source)
-    stays = registered(t.admission.where(F.col("admit_date").isNotNull()), t)
+    stays = t.admission.dropna(subset=["patient_id", "admit_date"])
     return _readmission_rows(t, stays, lambda g: g.between(0, max_days))
 
 
@@ -260,7 +261,8 @@ def free_beds_by_room(spark: SparkSession, source: Source, ward: str = "ICU") ->
     admitted = F.coalesce(F.col("admitted_bed"), F.lit(0)).cast(T.LongType())
     return (rooms.join(_admitted_per_room(t), "room_id", "left")
             .select("ward", "room_id", "bed_count", admitted.alias("admitted_bed"),
-                    F.greatest(F.col("bed_count") - admitted, F.lit(0)).cast(T.LongType()).alias("bed_available")))
+                    F.when(F.col("bed_count").isNotNull(), F.greatest(F.col("bed_count") - admitted, F.lit(0)))
+                    .cast(T.LongType()).alias("bed_available")))
 
 
 FREE_BEDS_BY_ROOM_SQL = """
@@ -351,16 +353,24 @@ def bed_occupancy_rate(spark: SparkSession, source: Source, start=dt.date(2025,
                        end=REPORT_DATE) -> DataFrame:
     """Share of a ward's beds occupied at midnight, per ward and day, from the ward census.
 
-    occupancy_rate = inpatients / beds; null when the ward's bed count is unknown or zero. Stays without a
-    known ward are left out, since they have no beds to fill.
+    Every ward has a row for every day, also without inpatients. occupancy_rate = inpatients / beds; null when the
+    ward's bed count is unknown or zero. Stays without a known ward are left out, since they have no beds to fill.
     """
-    census = daily_ward_census(spark, source, start, end).where(F.col("ward").isNotNull())
+    days = F.explode(F.sequence(date_lit(start), date_lit(end))).alias("census_date")
+    wards = (Tables.of(spark, source).room.where(F.col("ward").isNotNull()).groupBy("ward")
+             .agg(F.sum("bed_count").cast(T.LongType()).alias("beds")).select("ward", "beds", days))
+    present = daily_ward_census(spark, source, start, end).select("ward", "census_date", "inpatients")
+    census = wards.join(present, ["ward", "census_date"], "left").withColumn(
+        "inpatients", F.coalesce("inpatients", F.lit(0).cast(T.LongType())))
     rate = F.when(F.col("beds") > 0, F.col("inpatients").cast(T.DoubleType()) / F.col("beds"))
     return census.select("census_date", "ward", "inpatients", "beds", rate.alias("occupancy_rate"))
 
 
 BED_OCCUPANCY_RATE_SQL = f"""
-SELECT census_date, ward, inpatients, beds,
-       CASE WHEN beds > 0 THEN CAST(inpatients AS DOUBLE) / beds END AS occupancy_rate
-FROM ({DAILY_WARD_CENSUS_SQL}) c WHERE ward IS NOT NULL
+SELECT census_date, ward, coalesce(inpatients, 0) AS inpatients, w.beds,
+       CASE WHEN w.beds > 0 THEN CAST(coalesce(inpatients, 0) AS DOUBLE) / w.beds END AS occupancy_rate
+FROM (SELECT ward, sum(bed_count)::BIGINT AS beds FROM room WHERE ward IS NOT NULL GROUP BY 1) w
+CROSS JOIN (SELECT CAST(d AS DATE) AS census_date
+            FROM generate_series(DATE '2025-01-01', DATE '2025-11-15', INTERVAL 1 DAY) g(d)) days
+LEFT JOIN ({DAILY_WARD_CENSUS_SQL}) c USING (ward, census_date)
 """

@@ -3,9 +3,11 @@
 import datetime as dt
 from decimal import Decimal
 
-from builders import D, M, TS, tables
+from builders import D, M, TS, frame, tables
+from pyspark.sql import functions as F
 
-from carepulse.plans import billing, clinical, patients, quality, scheduling, stays
+from carepulse.functions.exprs import exact_mean
+from carepulse.plans import billing, clinical, models, patients, quality, scheduling, stays
 
 
 def rows(df):
@@ -316,7 +318,7 @@ def test_invoice_ageing_bands(spark):
             {"invoice_id": 102, "invoice_date": D("2025-11-01"), "total_amount": M("10.00")}]
     got = rows(billing.invoice_ageing(spark, tables(spark, invoice=inv)))
     assert got == [("0-30 days", 2, Decimal("12.00")), ("31-60 days", 2, Decimal("12.00")),
-                   ("61-90 days", 2, Decimal("12.00")), ("90+ days", 1, Decimal("6.00"))]
+                   ("61-90 days", 2, Decimal("12.00")), ("91+ days", 1, Decimal("6.00"))]
 
 
 def test_bed_occupancy_rate(spark):
@@ -325,4 +327,54 @@ def test_bed_occupancy_rate(spark):
            {"admission_id": 2, "room_id": 2, "admit_date": TS("2025-11-14 10:00:00")},
            {"admission_id": 3, "room_id": None, "admit_date": TS("2025-11-14 10:00:00")}]
     got = rows(stays.bed_occupancy_rate(spark, tables(spark, room=rooms, admission=adm)))
-    assert sorted(got) == [(D("2025-11-15"), "Annex", 1, 0, None), (D("2025-11-15"), "ICU", 1, 4, 0.25)]
+    assert sorted(r for r in got if r[2]) == [(D("2025-11-15"), "Annex", 1, 0, None), (D("2025-11-15"), "ICU", 1, 4, 0.25)]
+    assert len(got) == 2 * 319 and {r[4] for r in got if r[1] == "ICU"} == {0.0, 0.25}
+
+
+# --- missing counts, rounding and rows without activity --------------------------------------------------
+
+def test_unknown_bed_count_has_no_free_beds(spark):
+    t = tables(spark, room=[{"room_id": 1, "ward": "ICU", "bed_count": None}, {"room_id": 2, "ward": "ICU", "bed_count": 2},
+                            {"room_id": 3, "ward": "ICU", "bed_count": 0}],
+               admission=[{"admission_id": i, "room_id": 3, "status": "Admitted"} for i in range(2)])
+    assert {r.room_id: r.bed_available for r in stays.free_beds_by_room(spark, t).collect()} == {1: None, 2: 2, 3: 0}
+
+
+def test_mean_of_very_many_values_is_rounded_once(spark):
+    lines = spark.range(20_000_001).selectExpr("if(id < 10000000, 0.01, 0.00) v", "if(id < 10000000, -0.01, 0.00) w")
+    got = lines.agg(exact_mean("v", 2), exact_mean("w", 2)).first()
+    assert tuple(got) == (Decimal("0.00"), Decimal("0.00"))
+    few = spark.createDataFrame([(Decimal("0.01"),), (Decimal("0.00"),), (None,)], "v decimal(10,2)")
+    assert few.agg(exact_mean("v", 2), exact_mean(-F.col("v"), 2)).first()[:] == (Decimal("0.01"), Decimal("-0.01"))
+    assert few.where("v is null").agg(exact_mean("v", 2)).first()[0] is None
+
+
+def test_wards_have_a_row_for_days_without_inpatients(spark):
+    t = tables(spark, room=[{"room_id": 1, "ward": "ICU", "bed_count": 4}],
+               admission=[{"admission_id": 1, "room_id": 1, "patient_id": 1, "admit_date": TS("2025-01-01 10:00:00"),
+                           "discharge_date": TS("2025-01-02 10:00:00")}])
+    got = stays.bed_occupancy_rate(spark, t, D("2025-01-01"), D("2025-01-03")).orderBy("census_date").collect()
+    assert [r.occupancy_rate for r in got] == [0.0, 0.25, 0.0]
+
+
+def test_ageing_leaves_out_void_and_shows_undated_invoices(spark):
+    due = {"total_amount": M("5.00"), "paid_amount": M("1.00")}
+    t = tables(spark, invoice=[{"invoice_id": 1, "invoice_date": D("2025-11-01"), "status": " VOID", **due},
+                               {"invoice_id": 2, "invoice_date": None, "status": "Unpaid", **due},
+                               {"invoice_id": 3, "invoice_date": D("2025-08-16"), "status": None, **due}])
+    assert rows(billing.invoice_ageing(spark, t)) == [("91+ days", 1, M("4.00")), ("undated", 1, M("4.00"))]
+
+
+def test_long_chain_of_registrations_is_one_person(spark):
+    # registration i shares its e-mail with i + 1 if i is even, else its name
+    pats = [{"patient_id": i, "dob": D("1980-01-01"), "first_name": "a", "last_name": f"n{(i + 1) // 2}", "email": f"e{i // 2}"}
+            for i in range(500)]
+    got = rows(patients.patient_record_linkage(spark, tables(spark, patient=pats)))
+    assert len(got) == 500 and {(p, n) for _, p, n in got} == {(0, 500)}
+
+
+def test_late_entered_outcome_is_not_its_own_history(spark):
+    appts = frame(spark, "appointment", [
+        {"appointment_id": 1, "patient_id": 5, "appt_datetime": TS("2025-01-01 10:00:00"), "created_at": TS("2025-01-09 10:00:00"),
+         "status": "No-Show"}])
+    assert [r.prior_no_shows for r in models._patient_history(appts, appts).collect()] == [0]
