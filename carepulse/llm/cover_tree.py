@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-LEAF, CHILDREN = 32, 16
+LEAF, CHILDREN = 128, 16
 
 
 @dataclass
@@ -72,8 +72,12 @@ def largest_products(queries: np.ndarray, query_ids: np.ndarray, points: np.ndar
         rows, cols = slice(a.begin, a.end), slice(b.begin, b.end)
         made = (q[rows] @ p[cols].T).astype(np.int64)
         made[q_ids[rows, None] == p_ids[None, cols]] = lowest
+        useful = (made >= scores[rows, -1:]).any(axis=0)
+        if not useful.any():
+            return
+        made, near_ids = made[:, useful], p_ids[cols][useful]
         all_scores = np.concatenate([scores[rows], made], axis=1)
-        all_ids = np.concatenate([found[rows], np.where(made == lowest, np.iinfo(np.int64).max, p_ids[None, cols])], axis=1)
+        all_ids = np.concatenate([found[rows], np.where(made == lowest, np.iinfo(np.int64).max, near_ids)], axis=1)
         best = np.lexsort((all_ids, -all_scores.astype(float) if exact else ~all_scores), axis=1)[:, :k]
         scores[rows], found[rows] = np.take_along_axis(all_scores, best, 1), np.take_along_axis(all_ids, best, 1)
 
