@@ -10,6 +10,8 @@ their shards in one join and are shuffled within them.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -107,12 +109,15 @@ def mixture(docs: DataFrame, weights: DataFrame, most_passes: int = 3, keep_all:
                     F.slice(F.coalesce("_shards", F.array().cast("array<int>")), F.lit(1), copies).alias("shards")))
 
 
-def mixed_documents(docs: DataFrame, weights: DataFrame, seed: int = 17, id_col: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: DataFrame, seed: int = 17, id_col: str = "doc_id",
+                    docs_per_shard: int = 1024, **options) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, shard by shard in random order.
 
-    Rows of a shard lie together and each shard has blocks of all sources. Ids must be unique.
+    Rows of a shard lie together and each shard is a random sample of the mix. The number of shards grows with
+    the documents, so a shard stays small. Ids must be unique.
     """
-    taken = mixture(docs, weights, seed=seed, id_col=id_col, **options)
+    levels = math.ceil(math.log2(max(1, docs.count() / docs_per_shard)))
+    taken = mixture(docs, weights, shard_levels=levels, seed=seed, id_col=id_col, **options)
     copies = taken.select(F.col(id_col).alias("_taken"), F.posexplode("shards").alias("_copy", "_shard"))
     shuffled = docs.join(copies, F.col(id_col) == F.col("_taken")).repartition("_shard")
     return (shuffled.sortWithinPartitions("_shard", F.xxhash64("_taken", "_copy", F.lit(seed)))

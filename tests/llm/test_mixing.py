@@ -60,7 +60,7 @@ def test_targets_and_words_taken(corpus):
 
 def test_documents_repeat_as_taken(corpus):
     weights = source_weights(corpus, F.lit(1))
-    times = {r.doc_id: len(r.shards) for r in mixture(corpus, weights).collect()}
+    times = {r.doc_id: len(r.shards) for r in mixture(corpus, weights, shard_levels=2).collect()}
     got = mixed_documents(corpus, weights)
     assert got.columns == corpus.columns
     assert Counter(r.doc_id for r in got.collect()) == {i: n for i, n in times.items() if n}
