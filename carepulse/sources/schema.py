@@ -89,6 +89,18 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Further inputs that are not part of the extract: the drug catalogue and the nightly feed of booking changes.
+SCHEMAS |= {
+    "medication": T.StructType([
+        _col("med_id", LONG), _col("name", TEXT), _col("form", TEXT), _col("strength", TEXT), _money("unit_price"),
+    ]),
+    "appointment_change": T.StructType([
+        _col("change_id", LONG), _col("delivery_no", INT), _col("change_type", TEXT), _col("changed_at", TS),
+        _col("appointment_id", LONG), _col("patient_id", LONG), _col("doctor_id", LONG), _col("appt_datetime", TS),
+        _col("status", TEXT),
+    ]),
+}
+
 # Feeds that may deliver the same row more than once. In these tables two rows with the same key are
 # identical copies, so de-duplicating on the key alone removes exactly the repeated deliveries.
 REDELIVERED: frozenset[str] = frozenset({"appointment", "lab_result"})
@@ -130,7 +142,7 @@ def schema_of(table: str) -> T.StructType:
     try:
         return SCHEMAS[table]
     except KeyError:
-        raise ValueError(f"unknown table {table!r}; expected one of {', '.join(TABLE_NAMES)}") from None
+        raise ValueError(f"unknown table {table!r}; expected one of {', '.join(SCHEMAS)}") from None
 
 
 def primary_key(table: str) -> str:

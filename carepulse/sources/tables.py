@@ -19,7 +19,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.sources.schema import REDELIVERED, TABLE_NAMES, primary_key, schema_of
+from carepulse.sources.schema import REDELIVERED, SCHEMAS, TABLE_NAMES, primary_key, schema_of
 
 
 def table_path(location: str, table: str) -> str:
@@ -93,7 +93,7 @@ class Tables:
         return self._clean[cache_key]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_NAMES:
+        if name in SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
 

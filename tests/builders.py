@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from carepulse.sources.schema import SCHEMAS, TABLE_NAMES
+from carepulse.sources.schema import SCHEMAS
 from carepulse.sources.tables import Tables
 
 
@@ -27,6 +27,6 @@ def frame(spark, table: str, rows: list[dict]):
 
 def tables(spark, **rows) -> Tables:
     """A Tables object with the given rows per table and every other table empty."""
-    unknown = set(rows) - set(TABLE_NAMES)
+    unknown = set(rows) - set(SCHEMAS)
     assert not unknown, unknown
-    return Tables(spark, frames={name: frame(spark, name, rows.get(name, [])) for name in TABLE_NAMES})
+    return Tables(spark, frames={name: frame(spark, name, rows.get(name, [])) for name in SCHEMAS})

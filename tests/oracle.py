@@ -4,11 +4,12 @@ import datetime as dt
 import decimal
 import math
 import os
+from collections import Counter
 
 import duckdb
 
 TABLES = ("department", "doctor", "patient", "room", "appointment", "admission", "treatment", "prescription",
-          "lab_test", "lab_result", "invoice", "invoice_line")
+          "lab_test", "lab_result", "invoice", "invoice_line", "medication", "appointment_change")
 
 
 def duckdb_rows(location: str, sql: str):
@@ -47,7 +48,7 @@ def compare(df, location: str, sql: str, ordered: bool = False):
         assert [tuple(_norm(v) for v in r) for r in got] == [tuple(_norm(v) for v in r) for r in expected]
     g, e = normalise(got), normalise(expected)
     if g != e:
-        missing = [r for r in e if r not in g][:5]
-        extra = [r for r in g if r not in e][:5]
+        missing = list((Counter(e) - Counter(g)).elements())[:5]
+        extra = list((Counter(g) - Counter(e)).elements())[:5]
         raise AssertionError(f"{len(g)} rows vs {len(e)} expected; missing {missing}; extra {extra}")
     return len(g)
