@@ -104,3 +104,13 @@ def segment_positions(df: DataFrame, key: str, time: str, tiebreak: str, starts:
     start_pos = F.coalesce(F.col("_n_before") + F.col("_sp_in"), F.col("_sp_carried"))
     start_id = F.coalesce(F.col("_sid_in"), F.col("_sid_carried"))
     return out.select(*df.columns, start_id.alias(segment_col), (pos - start_pos + 1).cast("int").alias(position_col))
+
+
+def running_max_before(df: DataFrame, key: str, time: str, tiebreak: str, value: str, name: str) -> DataFrame:
+    """Add the largest ``value`` among the earlier rows of the same key; null for the first. Keeps the day column."""
+    base, w = _in_day(df, key, time, tiebreak)
+    base = base.withColumn("_in", F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    before = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    days = base.groupBy(key, _B).agg(F.max(value).alias("_top")).select(key, _B, F.max("_top").over(before).alias("_carried"))
+    return base.join(days, [key, _B]).select(*df.columns, *([] if _B in df.columns else [_B]),
+                                             F.greatest("_in", "_carried").alias(name))
