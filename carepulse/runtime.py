@@ -107,3 +107,11 @@ def latest_complete(spark: SparkSession, base: str, label: str) -> str | None:
         if name.startswith(f"{label}-") and fs.exists(_fs(spark, f"{base.rstrip('/')}/{name}/{COMPLETE_MARKER}")[1]):
             return f"{base.rstrip('/')}/{name}"
     return None
+
+
+def complete_folders(spark: SparkSession, base: str, label: str) -> dict[int, str]:
+    """The newest complete folder for each number n of ``base/<label>-<n>-...``, in order of n."""
+    fs, hpath = _fs(spark, base)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()) if fs.exists(hpath) else []
+    return {int(name.split("-")[1]): f"{base.rstrip('/')}/{name}" for name in names
+            if name.startswith(f"{label}-") and path_exists(spark, f"{base.rstrip('/')}/{name}/{COMPLETE_MARKER}")}

@@ -1,10 +1,8 @@
 """Ingestion of the raw extract into typed, de-duplicated tables with a quarantine for bad keys.
 
-For each table: read with the declared schema; collapse rows identical in every column (``dropDuplicates``
-combines copies map-side, so even a key delivered thousands of times is reduced before the shuffle); set
-aside, with all their copies, rows whose key is null or still repeated after the collapse; write the rest
-unchanged as the typed table. Repeated keys are found with a grouped count and removed with a semi/anti join,
-which adaptive execution can split when one key is very large.
+For each table: read with the declared schema; compare the smallest and the largest row of every key, which are
+combined before the shuffle however often a key was delivered; write the row where the two are equal; set aside all
+different rows of the other keys and those without a key. Only narrow lists of keys are compared to find those.
 
 Each run writes into a new run folder under the target and marks it complete at the end; ``latest_run``
 finds the newest complete run. A run that stopped half-way is never read, and a rerun supersedes earlier
@@ -16,7 +14,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +25,17 @@ from carepulse.sources.tables import Tables, load, table_path
 RUN_LABEL = "run"
 
 
-def split_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(loadable rows, quarantined rows) of rows whose identical copies are already collapsed."""
-    keyed = rows.where(F.col(key).isNotNull())
-    repeated = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
-    good = keyed.join(repeated, key, "left_anti")
-    bad = keyed.join(repeated, key, "left_semi").unionByName(rows.where(F.col(key).isNull()))
-    return good, bad
+def loadable(rows: DataFrame, key: str) -> DataFrame:
+    """One row for every key whose rows are all identical."""
+    row = F.struct(*rows.columns)
+    return (rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(row).alias("_row"), F.max(row).alias("_last"))
+            .where("_row <=> _last").select("_row.*"))
+
+
+def quarantined(rows: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
+    """The distinct rows whose key is null or was not loaded."""
+    left_out = rows.select(key).distinct().join(loaded.select(key), key, "left_anti").withColumnRenamed(key, "_key")
+    return rows.join(left_out, F.col(key).eqNullSafe(F.col("_key")), "left_semi").distinct()
 
 
 def ingest_tables(spark: SparkSession, source: str, target: str,
@@ -44,13 +45,10 @@ def ingest_tables(spark: SparkSession, source: str, target: str,
     Tables are independent, so their jobs are submitted from a few threads and share the cluster.
     """
     def one(name: str) -> None:
-        rows = load(spark, table_path(source, name), name).dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            good, bad = split_by_key(rows, primary_key(name))
-            good.write.parquet(table_path(f"{target}/tables", name))
-            bad.write.parquet(table_path(f"{target}/quarantine", name))
-        finally:
-            rows.unpersist()
+        rows, key = load(spark, table_path(source, name), name), primary_key(name)
+        path = table_path(f"{target}/tables", name)
+        loadable(rows, key).write.parquet(path)
+        quarantined(rows, load(spark, path, name), key).write.parquet(table_path(f"{target}/quarantine", name))
 
     with ThreadPoolExecutor(max_workers=min(parallel, len(tables))) as pool:
         for done in [pool.submit(one, name) for name in tables]:

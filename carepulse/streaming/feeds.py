@@ -1,10 +1,10 @@
 """Structured Streaming jobs over the appointment and lab result feeds.
 
 Both read a table's files as a stream in arrival order, keep their state in a checkpoint folder (so a
-restart resumes where it stopped, without losing or double-counting rows) and publish their full current
-result (complete output mode) after every micro-batch as a new folder under the output, marked complete
-when written. ``read_output`` returns the newest complete one, so a batch that is re-executed after a
-failure, or stopped half-way, can never leave a mixed or partial table, and nothing is ever overwritten.
+restart resumes where it stopped, without losing or double-counting rows). The small table of daily counts is
+written anew after every micro-batch, as a folder marked complete when written; ``read_output`` returns the newest
+one. Latest results are upserted: a batch writes only the patients and tests it changes. A batch that runs again
+after a failure, or stopped half-way, can never leave a mixed table, and nothing is ever overwritten.
 
 State grows with the number of distinct keys (appointment ids, or patient and test pairs), not with time;
 for very large feeds use the RocksDB state store provider
@@ -15,9 +15,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from carepulse.runtime import is_file, job_dir, latest_complete, mark_complete, new_output_dir
 from carepulse.sources.schema import schema_of
+from carepulse.streaming.upserts import current_rows, upsert
 
 
 def read_feed(spark: SparkSession, location: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,8 +41,11 @@ def _run_to_table(result: DataFrame, output: str, checkpoint: str, available_now
         batch.write.parquet(folder)
         mark_complete(spark, folder)
 
-    writer = (result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(write))
+    return _start(result.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
@@ -63,7 +68,7 @@ def _read_result(spark: SparkSession, output: str, result: DataFrame) -> DataFra
     return read_output(spark, output, result.schema).select(*result.columns)
 
 
-def _locations(spark: SparkSession, job: str, source: str, output: str | None,
+def locations(spark: SparkSession, job: str, source: str, output: str | None,
                checkpoint: str | None) -> tuple[str, str]:
     """Output and checkpoint folders: the caller's (to resume a running feed), or a fresh run folder.
 
@@ -95,7 +100,7 @@ def appointment_feed_daily_counts(spark: SparkSession, source: str, output: str
 
     Pass the same ``output`` and ``checkpoint`` again to resume after a stop or when new files arrive.
     """
-    output, checkpoint = _locations(spark, "appointment_feed_daily_counts", source, output, checkpoint)
+    output, checkpoint = locations(spark, "appointment_feed_daily_counts", source, output, checkpoint)
     feed = read_feed(spark, source, "appointment", max_files_per_trigger)
     result = appointment_daily_counts(feed)
     query = _run_to_table(result, output, checkpoint, available_now)
@@ -111,6 +116,9 @@ FROM appointment GROUP BY 1, 2
 """
 
 
+LATEST_KEYS = ["patient_id", "lab_test_id"]
+
+
 def latest_results(feed: DataFrame) -> DataFrame:
     """Latest released result per (patient, test): latest result time, ties to the larger result id.
 
@@ -132,13 +140,14 @@ def lab_result_latest_stream(spark: SparkSession, source: str, output: str | Non
 
     Pass the same ``output`` and ``checkpoint`` again to resume after a stop or when new files arrive.
     """
-    output, checkpoint = _locations(spark, "lab_result_latest_stream", source, output, checkpoint)
+    output, checkpoint = locations(spark, "lab_result_latest_stream", source, output, checkpoint)
     feed = read_feed(spark, source, "lab_result", max_files_per_trigger)
     result = latest_results(feed)
-    query = _run_to_table(result, output, checkpoint, available_now)
+    query = _start(result.writeStream.outputMode("update").foreachBatch(
+        lambda batch, epoch: upsert(batch, output, epoch, LATEST_KEYS)), checkpoint, available_now)
     if not available_now:
         return query
-    return _read_result(spark, output, result)
+    return current_rows(spark, output, result.schema, LATEST_KEYS)
 
 
 # The final table equals this batch pick over the whole feed.
