@@ -1,7 +1,6 @@
 """Comparison of a Spark report with its DuckDB reference SQL over the same Parquet files."""
 
 import datetime as dt
-import decimal
 import math
 import os
 from collections import Counter
@@ -23,10 +22,8 @@ def duckdb_rows(location: str, sql: str):
 
 
 def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return "NaN" if math.isnan(v) else round(v, 6)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
