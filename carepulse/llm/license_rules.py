@@ -1,8 +1,9 @@
 """Signature rules for licence texts and notices.
 
 A rule is a regular expression over a text's words in lower case, joined by single spaces. Its keyword is a word
-or phrase that every match contains, and gates the expression. Priority 3 is for sentences of a licence's own
-text and machine-readable identifiers, 2 for a licence named with its version, 1 for a name or notice alone.
+or phrase that every match contains, and gates the expression; only the rule "licensed" wants its keyword anywhere
+in the text. Priority 3 is for sentences of a licence's own text and machine-readable identifiers, 2 for a licence
+named with its version, 1 for a name or notice alone.
 """
 
 from __future__ import annotations
@@ -43,11 +44,12 @@ wtfpl | what the fuck | you just do what the fuck you want to
 boost-1.0 | boost software license | distributed under the boost software license version 1 0
 postgresql | without a written agreement | for any purpose without fee and without a written agreement is hereby granted
 cc0-1.0 | waived all copyright | has waived all copyright and related or neighbou?ring rights
-artistic | artistic license | under the (same terms as perl|terms of the artistic license)
+artistic | as perl | under the same terms as perl
+artistic | artistic license | under the terms of the artistic license
 ofl-1.1 | font software | this font software is licensed under the sil open font license
 python-2.0 | python software foundation license | python software foundation license version 2
 openssl | openssl toolkit | this product includes software developed by the openssl project for use in the openssl toolkit
-php-3.0 | php freely available | this product includes php software freely available from
+php-3.0 | php software freely available | this product includes php software freely available from
 proprietary | confidential | (proprietary and confidential|confidential and proprietary)
 proprietary | prior written permission | no part of this (publication|book|work|document|material) may be reproduced .{0,200}?without the prior written permission
 proprietary | unauthori | unauthori[sz]ed (copying|use|reproduction|distribution) .{0,80}?is (strictly )?prohibited
@@ -75,7 +77,7 @@ artistic | artistic license | artistic license | 1 0, 2 0
 boost | boost software license | boost software license | 1 0
 cddl | common development and distribution | common development and distribution license | 1 0, 1 1
 ofl | open font license | (sil )?open font license | 1 0, 1 1
-odbl | open database license | open (data commons )?(open )?database license | 1 0
+odbl | database license | open (data commons )?(open )?database license | 1 0
 odc-by | open data commons | open data commons attribution license | 1 0
 ogl | open government licen | open government licen[cs]e | 1 0, 2 0, 3 0
 php | php license | php license | 3 0, 3 01

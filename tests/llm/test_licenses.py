@@ -3,7 +3,7 @@
 import random
 import re
 
-from carepulse.llm.license_rules import rules
+from carepulse.llm.license_rules import NAMED, SENTENCES, rules
 from carepulse.llm.licenses import BASE_PHRASES, scan_licenses
 
 
@@ -43,6 +43,29 @@ def test_rules_name_the_licence(spark):
     assert [got[i] for i in range(len(known))] == list(known.values())
 
 
+def sentences_of(pattern):
+    """Every sentence that the pattern allows, with one choice for each run of free text."""
+    for free, text in ((r"\[a-z \]\{1,60\}|\.\{\d+,\d+\}\?", "x"), (r"\[0-9\]\{2\}", "10"), (r"\[(\w)(\w)\]", r"(\1|\2)"), (r"(\w)\?", r"(\1)?")):
+        pattern = re.sub(free, text, pattern)
+    choice = re.search(r"\(([^()]*)\)(\?)?", pattern)
+    if not choice:
+        return [pattern]
+    options = choice[1].split("|") + ([""] if choice[2] else [])
+    return [s for o in options for s in sentences_of(pattern[:choice.start()] + o + pattern[choice.end():])]
+
+
+def test_every_rule_finds_its_sentences(spark):
+    texts = []
+    for line in (SENTENCES + NAMED).split("\n"):
+        if line:
+            label, _, pattern = re.split(r" \|(?: |$)", line)[:3]
+            texts += [(label, s + " license" * (label == "licensed")) for s in sentences_of(pattern)]
+            assert all(re.fullmatch(pattern, s) for s in sentences_of(pattern)), pattern
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.labels.split(",") for r in scan_licenses(docs).collect()}
+    assert [t for i, t in enumerate(texts) if t[0] not in got[i]] == []
+
+
 def test_every_keyword_is_in_its_pattern():
     found = rules()
     assert len(found) > 200 and len({(r.label, r.pattern) for r in found}) == len(found)
