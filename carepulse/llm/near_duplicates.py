@@ -9,6 +9,12 @@
    different partners.
 4. Candidate links are confirmed on the full sets of both texts: first one link for every class, then those
    further links whose ends are still in different components.
+5. Members of buckets that still hold several components are grouped by their rarest shingles, so many of them
+   that similar sets have one in common. A group that holds several components gets its smallest set as centre.
+   Two similar members are then either both similar to it or share a shingle that it lacks: if all they share lay
+   in the centre, which is no larger than either, it would be at least as similar to both. So members are grouped
+   again by shingles that their centre lacks. Centres grow from one round to the next, so this ends, and it finds
+   every component that the buckets' pairs make.
 """
 
 from __future__ import annotations
@@ -29,6 +35,7 @@ from carepulse.runtime import shared_dir
 BINS, ROWS = 128, 4
 BANDS = BINS // ROWS
 TEXTS_AT_ONCE = 256
+SAMPLE, MOST_COMMON = 1000, 1 << 16
 
 _LOWEST = np.arange(BINS, dtype=np.uint64) << np.uint64(57)
 _DONORS = np.random.default_rng(11).integers(0, BINS, (4096, BINS))
@@ -95,10 +102,89 @@ def _confirm(width: int, percent: int):
     return confirm
 
 
+def lacking(member: np.ndarray, centre: np.ndarray, percent: int, common: np.ndarray) -> tuple[bool, np.ndarray]:
+    """Whether two sorted sets are similar, and shingles of ``member`` that ``centre`` lacks.
+
+    Of the shingles it lacks, only so many are returned that any two similar members, neither smaller than the
+    centre nor both similar to it, have one in common. Those in ``common``, sorted from rare to frequent, come last.
+    """
+    outside = np.setdiff1d(member, centre, assume_unique=True)
+    inside, n = len(member) - len(outside), len(member)
+    both = n + max(len(centre), -(-percent * n // 100))
+    shared = max(1, -(-percent * both // (100 + percent)) - inside)
+    _, at, rank = np.intersect1d(outside, common, assume_unique=True, return_indices=True)
+    late = np.zeros(len(outside), np.int64)
+    late[at] = rank + 1
+    keys = outside[np.argsort(late, kind="stable")][:max(0, len(outside) - shared + 1)]
+    return 100 * inside >= percent * (n + len(centre) - inside), keys
+
+
+def _split(width: int, percent: int, common: np.ndarray):
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                members, centres = (shingle_sets(_texts(part.column(c)), width) for c in (2, 3))
+                found = [lacking(m, c, percent, common) for m, c in zip(members, centres)]
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0), part.column(1), pa.array([len(m) for m in members], pa.int64()),
+                    pa.array([near for near, _ in found], pa.bool_()),
+                    pa.array([keys.view(np.int64) for _, keys in found], pa.list_(pa.int64()))],
+                    names=["a", "b", "_n", "_near", "_keys"])
+    return split
+
+
+def _common_shingles(texts: DataFrame, width: int) -> np.ndarray:
+    """Shingles that several of a sample of the texts hold, from rare to frequent."""
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                sets = shingle_sets(_texts(batch.slice(at, TEXTS_AT_ONCE).column(0)), width)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], names=["_s"])
+
+    sample = texts.orderBy(F.xxhash64("_id")).limit(SAMPLE).select("_text")
+    rows = (sample.mapInArrow(shingles, "_s long").groupBy("_s").count().where("count > 1")
+            .orderBy(F.desc("count"), "_s").limit(MOST_COMMON).select("_s").collect())
+    return np.array([r[0] for r in reversed(rows)], np.int64).view(np.uint64)
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    return pairs.join(texts.toDF("a", "_ta"), "a").join(texts.toDF("b", "_tb"), "b").select("a", "b", "_ta", "_tb")
+
+
 def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
-    both = (pairs.join(texts.toDF("a", "_ta"), "a").join(texts.toDF("b", "_tb"), "b").select("a", "b", "_ta", "_tb"))
-    return both.mapInArrow(_confirm(width, percent), "a long, b long").checkpoint()
+    return _with_texts(pairs, texts).mapInArrow(_confirm(width, percent), "a long, b long").checkpoint()
+
+
+def _all_components(buckets: DataFrame, links: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(node, component) over ``links`` and all similar pairs within a bucket of ``buckets`` (m, band, hash)."""
+    found = component_of_edges(links)
+
+    def mixed(groups: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+        component = F.coalesce("_component", "m")
+        return (groups.join(found.toDF("m", "_component"), "m", "left").groupBy(*keys)
+                .agg(F.min(component).alias("_low"), F.max(component).alias("_high"), *more).where("_low < _high").drop("_low", "_high"))
+
+    open_ids = buckets.join(mixed(buckets, ["band", "hash"]), ["band", "hash"]).select(F.col("m").alias("_id")).distinct().checkpoint()
+    if open_ids.isEmpty():
+        return found
+    open_texts = texts.join(open_ids, "_id")
+    common = _common_shingles(open_texts, width)
+    made = "a long, b long, _n long, _near boolean, _keys array<long>"
+    alone = open_texts.select(F.col("_id").alias("a"), F.lit(None).cast("long").alias("b"), "_text", F.lit("").alias("_none"))
+    tried = alone.mapInArrow(_split(width, percent, common), made).checkpoint()
+    while not tried.isEmpty():
+        near = tried.where("_near").select("a", "b")
+        if not near.isEmpty():
+            links = links.unionByName(near)
+            found = component_of_edges(links)
+        groups = (tried.select(F.col("a").alias("m"), "b", "_n", F.explode("_keys").alias("_key"))
+                  .select("m", "_n", F.xxhash64("b", "_key").alias("_group")))
+        centres = mixed(groups, ["_group"], F.min(F.struct("_n", "m")).alias("_centre")).select("_group", F.col("_centre.m").alias("b"))
+        pairs = groups.join(centres, "_group").where("m <> b").select(F.col("m").alias("a"), "b").distinct()
+        tried = _with_texts(pairs, texts).mapInArrow(_split(width, percent, common), made).checkpoint()
+    return found
 
 
 def _scattered(member: Column, band: Column) -> Column:
@@ -140,7 +226,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ends = found.toDF("_node", "_component")
     apart = (rest.join(ends.toDF("a", "_ca"), "a", "left").join(ends.toDF("b", "_cb"), "b", "left")
              .where("_ca is null or _cb is null or _ca <> _cb").select("a", "b"))
-    found = component_of_edges(links.unionByName(_links(apart, texts, width, percent)))
+    links = links.unionByName(_links(apart, texts, width, percent))
+    found = _all_components(buckets, links, texts, width, percent)
 
     groups = classes.join(found.toDF("_class", "_component"), "_class", "left").select(
         "_set", F.coalesce("_component", "_class").alias("_component"))

@@ -51,6 +51,22 @@ def test_groups_match_all_pairs(spark):
     check(spark, list(enumerate(rows)))
 
 
+def test_pairs_among_many_that_share_a_passage(spark):
+    # Made-up texts: all hold one passage, and each planted pair shares a few words more.
+    rng = random.Random(3)
+    words = (f"w{i}" for i in itertools.count())
+    some = lambda n: [next(words) for _ in range(n)]
+    passage, rows = some(150), []
+    for _ in range(60):
+        shared = some(4)
+        rows += [" ".join(passage + shared + some(24)) for _ in range(2)]
+    rows += [" ".join(passage + some(40)) for _ in range(200)]
+    rng.shuffle(rows)
+    rows = list(enumerate(rows))
+    assert sum(not kept for _, _, kept in expected(rows).values()) == 60
+    check(spark, rows)
+
+
 def test_odd_texts(spark):
     check(spark, [(9, None), (8, ""), (7, " \t\n"), (6, "one two"), (5, "ONE\x0btwo "), (4, "one two"), (3, "a"),
                   (2, "x " * 200_000), (1, "X x x x x x x"), (-1, "a"), (2**62, "é a b c d"), (2**62 + 1, "É a b c d")])
