@@ -4,17 +4,16 @@
    signature by one-permutation hashing: the hash space has 128 bins and each keeps its smallest hash. Empty
    bins borrow from others in an order drawn per bin (optimal densification). Four bins make a band.
 2. Documents with equal sets become one class, so copies cost nothing further.
-3. Classes that agree in a band share a bucket. A bucket links its members to one centre instead of each other,
-   so links grow with the members. Every band picks its centre by another rule, which gives a class several
-   different partners.
-4. Candidate links are confirmed on the full sets of both texts: first one link for every class, then those
-   further links whose ends are still in different components.
-5. Members of buckets that still hold several components are grouped by their rarest shingles, so many of them
-   that similar sets have one in common. A group that holds several components gets its smallest set as centre.
-   Two similar members are then either both similar to it or share a shingle that it lacks: if all they share lay
-   in the centre, which is no larger than either, it would be at least as similar to both. So members are grouped
-   again by shingles that their centre lacks. Centres grow from one round to the next, so this ends, and it finds
-   every component that the buckets' pairs make.
+3. Classes that agree in a band share a bucket. The sets of those that share one are written once. A bucket links
+   its members to one centre instead of each other, so links grow with the members. Every candidate link is
+   confirmed on both full sets.
+4. A bucket that still holds several components is finished in one task: its members are looked up by their rarest
+   shingles, so many of them that similar sets have one in common.
+5. Buckets too large for one task are split by the same rule in Spark. Members are grouped by their rarest shingles,
+   and a group that holds several components gets its smallest set as centre. Two similar members are then either
+   both similar to it or share a shingle that it lacks: if all they share lay in the centre, which is no larger than
+   either, it would be at least as similar to both. So members are grouped again by shingles that their centre
+   lacks. Centres grow from one round to the next, so this ends.
 """
 
 from __future__ import annotations
@@ -35,6 +34,7 @@ from carepulse.runtime import shared_dir
 BINS, ROWS = 128, 4
 BANDS = BINS // ROWS
 TEXTS_AT_ONCE = 256
+SHINGLES_AT_ONCE = 2_000_000
 SAMPLE, MOST_COMMON = 1000, 1 << 16
 
 _LOWEST = np.arange(BINS, dtype=np.uint64) << np.uint64(57)
@@ -88,20 +88,90 @@ def _profile(width: int):
     return profile
 
 
-def _confirm(width: int, percent: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_sets(width: int):
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                both = [shingle_sets(_texts(part.column(c)), width) for c in (2, 3)]
-                keep = []
-                for x, y in zip(*both):
-                    common = len(x) + len(y) - len(np.union1d(x, y))
-                    keep.append(100 * common >= percent * (len(x) + len(y) - common))
-                yield part.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+                sets = shingle_sets(_texts(part.column(1)), width)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([s.tobytes() for s in sets], pa.binary())],
+                                                 names=["m", "set"])
+    return write
+
+
+def _sets(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(s, np.uint64) for s in column.to_pylist()]
+
+
+def _shared(x: np.ndarray, y: np.ndarray) -> int:
+    """Number of shingles that two sorted sets have in common."""
+    if len(x) > len(y):
+        x, y = y, x
+    return int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+
+
+def _confirm(percent: int):
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y in zip(_sets(batch.column(2)), _sets(batch.column(3))):
+                common = _shared(x, y)
+                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
     return confirm
 
 
+def links_between(sets: list[np.ndarray], components: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of similar sets that connect all components which any similar pair of ``sets`` connects.
+
+    Sets are searched by their rarest shingles: similar ones share one of the first n - ceil(percent * n / 100) + 1.
+    A component that was reached is searched no more.
+    """
+    sizes = np.array([len(s) for s in sets])
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    _, tokens, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.argsort(np.argsort(counts, kind="stable"))
+    first = sizes + (-percent * sizes // 100) + 1
+    rare = [np.sort(rank[tokens[a:b]])[:n] for a, b, n in zip(bounds, bounds[1:], first)]
+    owner, key = np.repeat(np.arange(len(sets)), first), np.concatenate(rare)
+    order = np.argsort(key, kind="stable")
+    owner, starts = owner[order], np.searchsorted(key[order], np.arange(len(counts) + 1))
+    _, component = np.unique(components, return_inverse=True)
+    fellows = np.split(np.argsort(component, kind="stable"), np.cumsum(np.bincount(component))[:-1])
+    waiting, held, links = np.ones(len(sets), bool), np.zeros(len(counts), bool), []
+    for seed in range(len(sets)):
+        if not waiting[seed]:
+            continue
+        reached = fellows[component[seed]].tolist()
+        waiting[reached] = False
+        while reached:
+            x = reached.pop()
+            near = [owner[starts[k]:starts[k + 1]] for k in rare[x]]
+            near = np.unique(np.concatenate(near))
+            near = near[waiting[near] & (100 * np.minimum(sizes[near], sizes[x]) >= percent * np.maximum(sizes[near], sizes[x]))]
+            if not len(near):
+                continue
+            held[tokens[bounds[x]:bounds[x + 1]]] = True
+            common = np.array([held[tokens[bounds[y]:bounds[y + 1]]].sum() for y in near])
+            held[tokens[bounds[x]:bounds[x + 1]]] = False
+            for y in near[100 * common >= percent * (sizes[x] + sizes[near] - common)]:
+                if waiting[y]:
+                    links.append((x, int(y)))
+                    more = fellows[component[y]]
+                    waiting[more] = False
+                    reached += more.tolist()
+    return links
+
+
+def _finish(percent: int):
+    def finish(group: pa.Table) -> pa.Table:
+        ids = group.column("m").to_numpy()
+        links = links_between(_sets(group.column("set")), group.column("component").to_numpy(), percent)
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[ends[:, 0]], "b": ids[ends[:, 1]]})
+    return finish
+
+
 def lacking(member: np.ndarray, centre: np.ndarray, percent: int, common: np.ndarray) -> tuple[bool, np.ndarray]:
     """Whether two sorted sets are similar, and shingles of ``member`` that ``centre`` lacks.
 
@@ -119,115 +189,107 @@ def lacking(member: np.ndarray, centre: np.ndarray, percent: int, common: np.nda
     return 100 * inside >= percent * (n + len(centre) - inside), keys
 
 
-def _split(width: int, percent: int, common: np.ndarray):
+def _split(percent: int, common: np.ndarray):
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                members, centres = (shingle_sets(_texts(part.column(c)), width) for c in (2, 3))
-                found = [lacking(m, c, percent, common) for m, c in zip(members, centres)]
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0), part.column(1), pa.array([len(m) for m in members], pa.int64()),
-                    pa.array([near for near, _ in found], pa.bool_()),
-                    pa.array([keys.view(np.int64) for _, keys in found], pa.list_(pa.int64()))],
-                    names=["a", "b", "_n", "_near", "_keys"])
+            members, centres = _sets(batch.column(2)), _sets(batch.column(3))
+            found = [lacking(m, c, percent, common) for m, c in zip(members, centres)]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), batch.column(1), pa.array([len(m) for m in members], pa.int64()),
+                pa.array([near for near, _ in found], pa.bool_()),
+                pa.array([keys.view(np.int64) for _, keys in found], pa.list_(pa.int64()))],
+                names=["a", "b", "n", "near", "keys"])
     return split
 
 
-def _common_shingles(texts: DataFrame, width: int) -> np.ndarray:
-    """Shingles that several of a sample of the texts hold, from rare to frequent."""
+def _common_shingles(sets: DataFrame) -> np.ndarray:
+    """Shingles that several of a sample of the sets hold, from rare to frequent."""
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                sets = shingle_sets(_texts(batch.slice(at, TEXTS_AT_ONCE).column(0)), width)
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], names=["_s"])
+            for s in _sets(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array(s.view(np.int64))], names=["_s"])
 
-    sample = texts.orderBy(F.xxhash64("_id")).limit(SAMPLE).select("_text")
+    sample = sets.orderBy(F.xxhash64("m")).limit(SAMPLE).select("set")
     rows = (sample.mapInArrow(shingles, "_s long").groupBy("_s").count().where("count > 1")
             .orderBy(F.desc("count"), "_s").limit(MOST_COMMON).select("_s").collect())
     return np.array([r[0] for r in reversed(rows)], np.int64).view(np.uint64)
 
 
-def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    return pairs.join(texts.toDF("a", "_ta"), "a").join(texts.toDF("b", "_tb"), "b").select("a", "b", "_ta", "_tb")
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    return pairs.join(sets.toDF("a", "_sa"), "a").join(sets.toDF("b", "_sb"), "b").select("a", "b", "_sa", "_sb")
 
 
-def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose texts are similar enough."""
-    return _with_texts(pairs, texts).mapInArrow(_confirm(width, percent), "a long, b long").checkpoint()
+def _connected(found: DataFrame, links: DataFrame) -> DataFrame:
+    """``found`` (m, component) with the components that new ``links`` connect made one; only those are compared."""
+    ends = links.join(found.toDF("a", "_a"), "a").join(found.toDF("b", "_b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
+    moved = component_of_edges(ends).toDF("component", "_to")
+    return found.join(moved, "component", "left").select("m", F.coalesce("_to", "component").alias("component")).checkpoint()
 
 
-def _all_components(buckets: DataFrame, links: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """(node, component) over ``links`` and all similar pairs within a bucket of ``buckets`` (m, band, hash)."""
-    found = component_of_edges(links)
+def _several(groups: DataFrame, found: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """Groups of (m, *keys) that hold several components, with the columns ``more``."""
+    return (groups.join(found, "m").groupBy(*keys).agg(F.min("component").alias("_low"), F.max("component").alias("_high"), *more)
+            .where("_low < _high").drop("_low", "_high"))
 
-    def mixed(groups: DataFrame, keys: list[str], *more: Column) -> DataFrame:
-        component = F.coalesce("_component", "m")
-        return (groups.join(found.toDF("m", "_component"), "m", "left").groupBy(*keys)
-                .agg(F.min(component).alias("_low"), F.max(component).alias("_high"), *more).where("_low < _high").drop("_low", "_high"))
 
-    open_ids = buckets.join(mixed(buckets, ["band", "hash"]), ["band", "hash"]).select(F.col("m").alias("_id")).distinct().checkpoint()
-    if open_ids.isEmpty():
-        return found
-    open_texts = texts.join(open_ids, "_id")
-    common = _common_shingles(open_texts, width)
-    made = "a long, b long, _n long, _near boolean, _keys array<long>"
-    alone = open_texts.select(F.col("_id").alias("a"), F.lit(None).cast("long").alias("b"), "_text", F.lit("").alias("_none"))
-    tried = alone.mapInArrow(_split(width, percent, common), made).checkpoint()
+def _split_large(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``found`` with all similar pairs among ``members`` (m), which may be too many for one task, connected."""
+    own = sets.join(members, "m", "left_semi")
+    common = _common_shingles(own)
+    made = "a long, b long, n long, near boolean, keys array<long>"
+    alone = own.select(F.col("m").alias("a"), F.lit(None).cast("long").alias("b"), "set", F.lit(b"").alias("_none"))
+    tried = alone.mapInArrow(_split(percent, common), made).checkpoint()
     while not tried.isEmpty():
-        near = tried.where("_near").select("a", "b")
-        if not near.isEmpty():
-            links = links.unionByName(near)
-            found = component_of_edges(links)
-        groups = (tried.select(F.col("a").alias("m"), "b", "_n", F.explode("_keys").alias("_key"))
-                  .select("m", "_n", F.xxhash64("b", "_key").alias("_group")))
-        centres = mixed(groups, ["_group"], F.min(F.struct("_n", "m")).alias("_centre")).select("_group", F.col("_centre.m").alias("b"))
+        found = _connected(found, tried.where("near").select("a", "b"))
+        groups = (tried.select(F.col("a").alias("m"), "b", "n", F.explode("keys").alias("_key"))
+                  .select("m", "n", F.xxhash64("b", "_key").alias("_group")))
+        centres = _several(groups, found, ["_group"], F.min(F.struct("n", "m")).alias("_c")).select("_group", F.col("_c.m").alias("b"))
         pairs = groups.join(centres, "_group").where("m <> b").select(F.col("m").alias("a"), "b").distinct()
-        tried = _with_texts(pairs, texts).mapInArrow(_split(width, percent, common), made).checkpoint()
+        tried = _with_sets(pairs, sets).mapInArrow(_split(percent, common), made).checkpoint()
     return found
 
 
-def _scattered(member: Column, band: Column) -> Column:
-    """The member's id with bits flipped by band: its minimum over a bucket is another member in each band."""
-    return member.bitwiseXOR(F.shiftrightunsigned(F.xxhash64(band), 1))
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                    percent: int = 75) -> DataFrame:
+                    percent: int = 75, shingles_at_once: int = SHINGLES_AT_ONCE) -> DataFrame:
     """(id, n_shingles, component_id, kept) for every row of ``docs``.
 
     Two documents are linked when their sets of ``width``-word shingles share at least ``percent`` percent of
     their union; component_id is the smallest id reachable over links, and that document is kept. Ids are unique
     and not null. A text with fewer than ``width`` words has its whole word sequence as one shingle. Null, empty
     and blank texts have no shingles and stay alone. An empty table gives an empty result. Other columns of
-    ``docs`` play no part.
+    ``docs`` play no part. A bucket is finished in one task if its sets hold at most ``shingles_at_once`` shingles;
+    larger ones are split first, with the same result.
     """
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
     profiles = texts.mapInArrow(_profile(width), "_id long, _n long, _set binary, _bands array<long>").checkpoint()
 
     classes = profiles.where("_set is not null").groupBy("_set").agg(F.min("_id").alias("_class"))
-    buckets = (profiles.join(classes.select(F.col("_class").alias("_id")), "_id")
-               .select(F.col("_id").alias("m"), F.posexplode("_bands").alias("band", "hash")))
-    flipped = _scattered(F.col("m"), F.col("band"))
-    centres = (buckets.groupBy("band", "hash").agg(F.count(F.lit(1)).alias("_n"), F.min("m").alias("_first"),
-                                                   F.min(flipped).alias("_flipped"))
-               .where("_n > 1").select("band", "hash", "_first", _scattered(F.col("_flipped"), F.col("band")).alias("_other")))
-    partners = buckets.join(centres, ["band", "hash"]).select("m", "_first", "_other").distinct().checkpoint()
-
-    first = partners.where("m <> _first").groupBy("m").agg(F.min("_first").alias("b")).withColumnRenamed("m", "a")
-    links = _links(first, texts, width, percent)
-    found = component_of_edges(links)
-
-    rest = (partners.select(F.col("m").alias("a"), F.explode(F.array("_first", "_other")).alias("b")).where("a <> b")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-            .join(first.select(F.col("a"), F.col("b"), F.lit(True).alias("_seen")), ["a", "b"], "left")
-            .where("_seen is null"))
-    ends = found.toDF("_node", "_component")
-    apart = (rest.join(ends.toDF("a", "_ca"), "a", "left").join(ends.toDF("b", "_cb"), "b", "left")
-             .where("_ca is null or _cb is null or _ca <> _cb").select("a", "b"))
-    links = links.unionByName(_links(apart, texts, width, percent))
-    found = _all_components(buckets, links, texts, width, percent)
+    placed = (profiles.join(classes.select(F.col("_class").alias("_id")), "_id")
+              .select(F.col("_id").alias("m"), F.col("_n").alias("n"), F.posexplode("_bands").alias("band", "hash")))
+    centres = placed.groupBy("band", "hash").agg(F.min("m").alias("b"), F.max("m").alias("_last")).where("b < _last").drop("_last")
+    buckets = placed.join(centres, ["band", "hash"]).checkpoint()
+    sets = (texts.join(buckets.select(F.col("m").alias("_id")).distinct(), "_id")
+            .mapInArrow(_write_sets(width), "m long, set binary").checkpoint())
+
+    sizes = buckets.select(F.col("m").alias("b"), F.col("n").alias("_nb")).distinct()
+    fits = F.least("n", "_nb") * 100 >= F.greatest("n", "_nb") * percent
+    stars = buckets.where("m <> b").select("m", "n", "b").distinct().join(sizes, "b").where(fits).select(F.col("m").alias("a"), "b")
+    links = _with_sets(stars, sets).mapInArrow(_confirm(percent), "a long, b long").checkpoint()
+    found = _connected(sets.select("m", F.col("m").alias("component")), links)
+
+    # Buckets with the same members count once.
+    open_buckets = (_several(buckets, found, ["band", "hash"], F.sum("n").alias("_size"),
+                             F.sum(F.xxhash64("m").cast("decimal(20,0)")).alias("_members"))
+                    .groupBy("_members", "_size").agg(F.min(F.struct("band", "hash")).alias("_g"))
+                    .select("_g.band", "_g.hash", "_size"))
+    rows = buckets.join(open_buckets, ["band", "hash"]).select("m", "band", "hash", "_size").checkpoint()
+    small = rows.where(F.col("_size") <= shingles_at_once).join(found, "m").join(sets, "m")
+    finished = small.groupBy("band", "hash").applyInArrow(_finish(percent), "a long, b long").checkpoint()
+    found = _connected(found, finished)
+    large = rows.where(F.col("_size") > shingles_at_once).select("m").distinct()
+    if not large.isEmpty():
+        found = _split_large(large, found, sets, percent)
 
     groups = classes.join(found.toDF("_class", "_component"), "_class", "left").select(
         "_set", F.coalesce("_component", "_class").alias("_component"))

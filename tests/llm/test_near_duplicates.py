@@ -3,7 +3,10 @@
 import itertools
 import random
 
-from carepulse.llm.near_duplicates import near_duplicates
+import numpy as np
+import pytest
+
+from carepulse.llm.near_duplicates import SHINGLES_AT_ONCE, links_between, near_duplicates
 
 
 def shingles(text):
@@ -27,9 +30,9 @@ def expected(rows):
     return {i: (len(s), find(i), find(i) == i) for i, s in sets.items()}
 
 
-def check(spark, rows):
+def check(spark, rows, **options):
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, component_id string")
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, **options).collect()}
     assert got == expected(rows)
 
 
@@ -51,7 +54,8 @@ def test_groups_match_all_pairs(spark):
     check(spark, list(enumerate(rows)))
 
 
-def test_pairs_among_many_that_share_a_passage(spark):
+@pytest.mark.parametrize("at_once", [SHINGLES_AT_ONCE, 2000])
+def test_pairs_among_many_that_share_a_passage(spark, at_once):
     # Made-up texts: all hold one passage, and each planted pair shares a few words more.
     rng = random.Random(3)
     words = (f"w{i}" for i in itertools.count())
@@ -64,7 +68,31 @@ def test_pairs_among_many_that_share_a_passage(spark):
     rng.shuffle(rows)
     rows = list(enumerate(rows))
     assert sum(not kept for _, _, kept in expected(rows).values()) == 60
-    check(spark, rows)
+    check(spark, rows, shingles_at_once=at_once)
+
+
+def test_links_between_sets_connect_what_all_pairs_connect():
+    rng = np.random.default_rng(8)
+    for _ in range(30):
+        base = rng.integers(0, 1 << 60, 60, dtype=np.uint64)
+        sets = []
+        for _ in range(25):
+            keep = rng.random(60) > rng.choice([0.02, 0.1, 0.2])
+            sets.append(np.unique(np.concatenate([base[keep], rng.integers(0, 1 << 60, rng.integers(1, 15), dtype=np.uint64)])))
+        known = np.maximum(np.arange(25) - rng.integers(0, 2, 25), 0)
+        similar = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b))
+
+        def components(links):
+            label = known.copy()
+            for _ in range(25):
+                for a, b in links:
+                    x, y = label[a], label[b]
+                    label[label == max(x, y)] = min(x, y)
+            return label.tolist()
+
+        found = links_between(sets, known, 75)
+        assert all(similar(sets[a], sets[b]) for a, b in found)
+        assert components(found) == components([(a, b) for a, b in itertools.combinations(range(25), 2) if similar(sets[a], sets[b])])
 
 
 def test_odd_texts(spark):
