@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from carepulse.llm import mixing
 from carepulse.llm.mixing import mixed_documents, mixture, source_weights
 
 
@@ -67,12 +68,28 @@ def test_documents_repeat_as_taken(corpus):
 
 
 def test_every_document_can_stay(corpus):
-    sizes = Counter()
-    for r in corpus.collect():
-        sizes[r.source] += len((r.text or "").split())
     weights = corpus.groupBy("source").agg(F.pow(F.count(F.lit(1)), F.lit(0.5)).alias("weight"))
     rows = mixture(corpus, weights, keep_all=True).collect()
-    assert len(rows) == corpus.count() and all(1 <= len(r.shards) <= 3 for r in rows if sizes[r.source])
+    assert len(rows) == corpus.count() and all(1 <= len(r.shards) <= 3 for r in rows)
+
+
+def test_repeated_rows_rows_without_id_and_clashing_columns(spark):
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", "x"), (None, None, None), (2, "", "y")]
+    docs = spark.createDataFrame([(*r, 7, "z") for r in rows], "doc_id long, text string, source string, _shard int, _id string")
+    weights = source_weights(docs, F.lit(1))
+    times = {r.source: set() for r in docs.collect()}
+    for r in mixture(docs, weights, keep_all=True).collect():
+        times[r.source].add(len(r.shards))
+    got = Counter(tuple(r) for r in mixed_documents(docs, weights, keep_all=True).collect())
+    assert set(got) == {(*r, 7, "z") for r in rows} and got[(1, "a b", "x", 7, "z")] % 2 == 0
+    assert all(got[(*r, 7, "z")] // rows.count(r) in times[r[2]] for r in rows)
+
+
+def test_many_levels_keep_shares_even(corpus, monkeypatch):
+    monkeypatch.setattr(mixing, "LEVELS_AT_ONCE", 1)
+    rows = mixture(corpus, source_weights(corpus, F.lit(1)), shard_levels=3, blocks_per_shard=16).collect()
+    draws = Counter(s for r in rows for s in r.shards if r["size"])
+    assert sorted(draws) == list(range(8)) and max(draws.values()) < 2 * min(draws.values())
 
 
 def test_empty_table(corpus):

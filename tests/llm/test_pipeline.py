@@ -31,3 +31,14 @@ def test_no_documents(spark, sf001):
     docs = corpus_table(spark, sf001, "documents").where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf001).count() == 0
+
+
+def test_equal_rows_become_one_and_rows_without_id_stay(spark, sf001):
+    text = "one two three four five six seven eight"
+    rows = [(1, text), (1, text), (2, text), (None, text), (None, "something else that no other row has"), (None, None), (3, None), (4, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, sf001)
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(1, text), (None, rows[4][1]), (None, None), (3, None), (4, "")], key=str)
+    mixed = corpus_pipeline.mix_sources(spark, kept, sf001)
+    assert {(r.doc_id, r.text) for r in mixed.collect()} == {(r.doc_id, r.text) for r in kept.collect()}
