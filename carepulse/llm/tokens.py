@@ -1,8 +1,7 @@
-"""Token ids of whole texts by a byte-level BPE tokenizer, with each word encoded once.
+"""Token ids of whole texts by a byte-level BPE tokenizer, with each piece encoded once.
 
-A byte-level BPE never merges across the start of a word that follows a space, so a text's ids are those of its
-words one after another. Every Python worker keeps the ids of the words it has met and gives only new words to
-the tokenizer.
+Such a tokenizer first cuts a text into pieces, which are words, numbers, punctuation and white space, and never merges
+across them. Every Python worker keeps the ids of the pieces it has met lately and gives only new ones to the tokenizer.
 """
 
 from __future__ import annotations
@@ -11,12 +10,22 @@ import functools
 import os
 import re
 
-import numpy as np
 import pyarrow as pa
+import regex
 
-WORDS_KEPT = 400_000
-_ODD_SPACE = re.compile(r" (?!\S)")
-_WORD_START = re.compile(r" (?=\S)")
+PIECES_KEPT = 400_000
+# How byte-level tokenizers cut texts.
+_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in the vocabulary: itself if printable, else the next one from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
+
+
+_LETTERS = _byte_letters()
 
 
 def default_tokenizer() -> str:
@@ -27,48 +36,48 @@ def default_tokenizer() -> str:
 class Encoder:
     """Encodes texts to their ids as little-endian unsigned 32-bit integers.
 
-    The strings of special tokens are ordinary text.
+    The strings of special tokens give these tokens, or are ordinary text with ``special_as_text``.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_as_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self._bpe = Tokenizer.from_file(path)
-        self._bpe.encode_special_tokens = True
-        self._opens = np.zeros(self._bpe.get_vocab_size(), bool)
-        self._opens[[i for token, i in self._bpe.get_vocab().items() if token.startswith("Ġ")]] = True
-        self._words: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self._bpe.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if " " not in w]
-        for at in range(0, len(plain), 2000):
-            some = plain[at:at + 2000]
-            ids = self._ids([" " + " ".join(some)])[0]
-            starts = np.flatnonzero(self._opens[ids]).tolist()
-            data = ids.tobytes()
-            self._words.update((w, data[4 * a:4 * b]) for w, a, b in zip(some, starts, starts[1:] + [len(ids)], strict=True))
-        other = [w for w in words if " " in w]
-        self._words.update((w, ids.tobytes()) for w, ids in zip(other, self._ids([" " + w for w in other])))
+        bpe = Tokenizer.from_file(path)
+        self._model = bpe.model
+        special = {} if special_as_text else {t.content: i for i, t in bpe.get_added_tokens_decoder().items()}
+        self._special = {text: i.to_bytes(4, "little") for text, i in special.items()}
+        self._cut = re.compile("|".join(f"({re.escape(s)})" for s in sorted(special, key=len, reverse=True)) or "(?!)")
+        self._lately: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
+
+    def _pieces(self, text: str) -> list[str]:
+        if not self._cut.search(text):
+            return _PIECE.findall(text)
+        parts = [p for p in self._cut.split(text) if p]
+        return [x for p in parts for x in ([p] if p in self._special else _PIECE.findall(p))]
+
+    def _encoded(self, piece: str) -> bytes:
+        if piece in self._special:
+            return self._special[piece]
+        letters = piece.encode().decode("latin-1").translate(_LETTERS)
+        return b"".join([token.id.to_bytes(4, "little") for token in self._model.tokenize(letters)])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [(_WORD_START.split(t) if _ODD_SPACE.search(t) else t.split(" ")) for t in texts]
-        if len(self._words) > WORDS_KEPT:
-            self._words.clear()
-        heads = self._ids([words[0] for words in split])
-        self._learn(list({w for words in split for w in words[1:]} - self._words.keys()))
-        look = self._words.__getitem__
-        return [head.tobytes() + b"".join(map(look, words[1:])) for head, words in zip(heads, split)]
+        if len(self._lately) > PIECES_KEPT:
+            self._before, self._lately = self._lately, {}
+        split = [self._pieces(t) for t in texts]
+        for piece in set().union(*split) - self._lately.keys():
+            self._lately[piece] = self._before.get(piece) or self._encoded(piece)
+        look = self._lately.__getitem__
+        return [b"".join(map(look, pieces)) for pieces in split]
 
 
 @functools.cache
-def encoder(path: str) -> Encoder:
-    return Encoder(path)
+def encoder(path: str, special_as_text: bool = False) -> Encoder:
+    return Encoder(path, special_as_text)
 
 
-def encoded(column: pa.Array, path: str) -> list[bytes]:
+def encoded(column: pa.Array, path: str, special_as_text: bool = False) -> list[bytes]:
     """Ids of each text of an Arrow column; a null text is empty."""
-    return encoder(path).encode([t or "" for t in column.to_pylist()])
+    return encoder(path, special_as_text).encode([t or "" for t in column.to_pylist()])

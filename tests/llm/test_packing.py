@@ -14,12 +14,13 @@ ODD = ["", " ", "  two  spaces ", "a\n b", "a \nb", "tab\t x", "<|endoftext|> x"
        "Ġ Ġx", "é 漢字 漢 字 🙂 🙂", "line one.\nLine two  \n\n  three", "1 22 333 a1 b", "x" * 5000, " lead"]
 
 
-def test_ids_equal_the_tokenizers():
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_ids_equal_the_tokenizers(special_as_text):
     bpe = Tokenizer.from_file(default_tokenizer())
-    bpe.encode_special_tokens = True
+    bpe.encode_special_tokens = special_as_text
     rng = random.Random(3)
     texts = ODD + ["".join(rng.choices("ab .,'1\n\t é  s", k=rng.randint(1, 60))) for _ in range(3000)]
-    encoder = Encoder(default_tokenizer())
+    encoder = Encoder(default_tokenizer(), special_as_text)
     for _ in range(2):
         assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [
             bpe.encode(t, add_special_tokens=False).ids for t in texts]
@@ -31,7 +32,6 @@ def test_every_token_has_one_place(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)] * 2, "doc_id long, text string, piece int")
     rows = pack_documents(docs.coalesce(2)).collect()
     bpe = Tokenizer.from_file(default_tokenizer())
-    bpe.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         assert len(r.ids) == 4 * r.length and 1 <= r.length <= 1024
