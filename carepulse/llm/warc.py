@@ -9,12 +9,15 @@ An archive is a folder with the Parquet tables ``headers`` and ``payloads``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.llm.corpus import corpus_table
 from carepulse.runtime import new_output_dir, shared_dir
 
+IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _DIGITS, _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -35,14 +38,17 @@ def _field(name: str, value: Column) -> Column:
 
 
 def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                  least_revisit: int = 0) -> None:
+                  least_revisit: int = 0, captured: dt.datetime | None = None) -> None:
     """Archive one record for every row of ``pages`` in the new folder ``folder``.
 
     The payload is the page in UTF-8; a null page is empty. Of equal payloads of at least ``least_revisit`` bytes
     the one with the largest id is the response and the others revisit it. Smaller ones are all responses. Ids
     are unique and not null. White space and control characters in a URL are percent-encoded, and a null URL has no
-    header line. An empty table gives an archive without records.
+    header line. An empty table gives an archive without records. ``captured`` is the time at which the pages were fetched,
+    in UTC unless it has a zone; by default it is now.
     """
+    captured = captured or dt.datetime.now(dt.timezone.utc)
+    captured = captured.astimezone(dt.timezone.utc) if captured.tzinfo else captured
     payload = F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(id_col).alias("record_id"), F.col(url_col).alias("url"), payload.alias("payload"),
                         F.sha2(payload, 256).alias("digest"))
@@ -52,7 +58,8 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     revisits = (F.col("size") >= least_revisit) & (F.col("record_id") != F.col("response"))
     header = F.concat(
         F.lit("WARC/1.1\r\n"), _field("WARC-Type", F.when(revisits, "revisit").otherwise("response")),
-        _field("WARC-Record-ID", record_uri(F.col("record_id"))), _field("WARC-Target-URI", F.col("url")),
+        _field("WARC-Record-ID", record_uri(F.col("record_id"))), _field("WARC-Date", F.lit(captured.strftime("%Y-%m-%dT%H:%M:%SZ"))),
+        _field("WARC-Target-URI", F.col("url")), _field("WARC-Profile", F.when(revisits, IDENTICAL_PAYLOAD)),
         _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         _field("WARC-Refers-To", F.when(revisits, record_uri(F.col("response")))),
         _field("Content-Length", F.when(revisits, 0).otherwise(F.col("size")).cast("string")), F.lit("\r\n"))

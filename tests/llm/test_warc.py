@@ -1,12 +1,13 @@
 """The archive gives back what was written."""
 
 import base64
+import datetime as dt
 import hashlib
 import re
 
 import pytest
 
-from carepulse.llm.warc import read_archive, warc_bytes, write_archive
+from carepulse.llm.warc import IDENTICAL_PAYLOAD, read_archive, warc_bytes, write_archive
 
 PAGES = [(1, "http://a/", "<p>é</p>"), (2, "http://b/ x\r\nWARC-Type: fake", "<p>é</p>"), (3, None, None), (4, "u", ""),
          (5, "u", "\r\n\r\nWARC/1.1\r\n"), (-6, "", "<p>é</p>"), (7, "http://a/", "x" * 300_000), (2**60, "u", "X")]
@@ -15,7 +16,8 @@ PAGES = [(1, "http://a/", "<p>é</p>"), (2, "http://b/ x\r\nWARC-Type: fake", "<
 @pytest.mark.parametrize("least", [0, 1, 100])
 def test_round_trip(spark, scratch_dir, least):
     pages = spark.createDataFrame([(*p, "no") for p in PAGES], "page_id long, url string, html string, payload string")
-    write_archive(pages, f"{scratch_dir}/a", least_revisit=least)
+    captured = dt.datetime(2025, 3, 1, 12, 5, tzinfo=dt.timezone(dt.timedelta(hours=1)))
+    write_archive(pages, f"{scratch_dir}/a", least_revisit=least, captured=captured)
     got = {r.record_id: r for r in read_archive(spark, f"{scratch_dir}/a").select("*", warc_bytes().alias("record")).collect()}
     assert len(got) == len(PAGES)
     payloads = {i: (html or "").encode() for i, _, html in PAGES}
@@ -27,6 +29,9 @@ def test_round_trip(spark, scratch_dir, least):
         assert bytes(r.payload) == data
         assert fields["WARC-Type"] == ("response" if response == i else "revisit")
         assert fields["WARC-Payload-Digest"] == "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
+        assert {"WARC-Record-ID", "WARC-Date", "WARC-Type", "Content-Length"} <= fields.keys() and head.startswith(b"WARC/1.1\r\n")
+        assert fields["WARC-Date"] == "2025-03-01T11:05:00Z"
+        assert fields.get("WARC-Profile") == (None if response == i else IDENTICAL_PAYLOAD)
         assert fields.get("WARC-Refers-To") == (None if response == i else f"<urn:record:{response}>")
         assert body == (data if response == i else b"") + b"\r\n\r\n" and int(fields["Content-Length"]) == len(body) - 4
     assert not re.search(r"\s", got[2].header.split("URI: ")[1].split("\r\n")[0])
