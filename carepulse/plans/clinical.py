@@ -133,14 +133,14 @@ FROM s JOIN admission a USING (admission_id) JOIN patient p ON p.patient_id = a.
 # --- prescriptions -------------------------------------------------------------------------------------
 
 def top_medications(spark: SparkSession, source: Source, n: int = 25) -> DataFrame:
-    """The ``n`` most prescribed drugs by catalogue id."""
+    """The ``n`` most prescribed drugs of the catalogue with their names; products that share a name stay separate."""
     t = Tables.of(spark, source)
-    return (count_by(t.prescription, "med_id", "no_of_order")
-            .orderBy(F.col("no_of_order").desc(), F.col("med_id").asc()).limit(n))
+    return (count_by(t.prescription, "med_id", "no_of_order").join(t.medication.select("med_id", "name"), "med_id")
+            .select("med_id", "name", "no_of_order").orderBy(F.col("no_of_order").desc(), F.col("med_id").asc()).limit(n))
 
 
 TOP_MEDICATIONS_SQL = """
-SELECT med_id, count(*)::BIGINT AS no_of_order FROM prescription WHERE med_id IS NOT NULL GROUP BY 1
+SELECT m.med_id, m.name, count(*)::BIGINT AS no_of_order FROM prescription JOIN medication m USING (med_id) GROUP BY 1, 2
 ORDER BY no_of_order DESC, med_id LIMIT 25
 """
 

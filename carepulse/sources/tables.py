@@ -99,7 +99,7 @@ class Tables:
 
     def register_views(self, prefix: str = "") -> None:
         """Expose every table as a temporary view, for users who prefer SQL."""
-        for name in TABLE_NAMES:
+        for name in SCHEMAS:
             self.table(name).createOrReplaceTempView(prefix + name)
 
 

@@ -40,7 +40,7 @@ def appointment_history(spark: SparkSession, source: str, output: str | None = N
         batch.withColumn("usable", usable).write.partitionBy("usable").parquet(folder)
         new = spark.read.schema(T.StructType([*STORED.fields[:-1], T.StructField("usable", T.BooleanType())])).parquet(
             folder).where("usable").drop("usable")
-        old = (current_rows(spark, table, STORED, KEY, before=epoch).join(new.select(*KEY), KEY, "left_semi")
+        old = (current_rows(spark, table, STORED, KEY, before=epoch, touched=new).join(new.select(*KEY), KEY, "left_semi")
                .join(new.select("change_id"), "change_id", "left_anti"))
         in_order = Window.partitionBy(*KEY).orderBy("changed_at", "change_id")
         versions = old.drop("valid_to").unionByName(new).withColumn("valid_to", F.lead("changed_at").over(in_order))

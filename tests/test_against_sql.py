@@ -8,7 +8,8 @@ from oracle import compare
 
 MODULES = ["carepulse.plans.billing", "carepulse.plans.clinical", "carepulse.plans.patients",
            "carepulse.plans.scheduling", "carepulse.plans.stays", "carepulse.plans.quality", "carepulse.plans.timelines",
-           "carepulse.plans.costing", "carepulse.plans.tracing", "carepulse.plans.research"]
+           "carepulse.plans.costing", "carepulse.plans.tracing", "carepulse.plans.research",
+           "carepulse.plans.management"]
 
 
 def _pairs():

@@ -92,7 +92,8 @@ def care(spark):
         treatment=[treated(1, 1, "Cast", "5.00"), treated(2, 1, "Cast", "5.00"), treated(3, 2, "cast", "10.00"),
                    treated(4, 3, "Drip", None), treated(5, 4, "Drip", "12.00"), treated(6, 5, "Cast", "99.00"),
                    treated(7, None, None, "500.00")],
-        prescription=[{"prescription_id": i, "patient_id": 1, "med_id": m} for i, m in enumerate((4, 4, 3, 3, 9))])
+        medication=[{"med_id": 3, "name": "Ibu"}, {"med_id": 4}, {"med_id": 9, "name": "Ibu"}, {"med_id": 10, "name": "Zinc"}],
+        prescription=[{"prescription_id": i, "patient_id": 1, "med_id": m} for i, m in enumerate((4, 4, 3, 3, 9, 77, 77, 77, None))])
 
 
 def test_costliest_admission_per_patient(spark, care):
@@ -107,7 +108,9 @@ def test_treatments_by_frequency(spark, care):
 
 
 def test_top_medications(spark, care):
-    assert values(clinical.top_medications(spark, care, n=2), "med_id", "no_of_order") == [(3, 2), (4, 2)]
+    got = clinical.top_medications(spark, care)
+    assert values(got, "med_id", "name", "no_of_order") == [(3, "Ibu", 2), (4, None, 2), (9, "Ibu", 1)]
+    assert values(clinical.top_medications(spark, care, n=1), "med_id") == [(3,)]
 
 
 def test_lab_test_volumes(spark, care):
