@@ -9,6 +9,7 @@ import pytest
 from builders import TS, frame
 from oracle import compare
 from carepulse.streaming.booking_counts import BOOKING_COUNTS_LIVE_SQL, booking_counts_live
+from carepulse.streaming.bursts import CHANGE_BURSTS_SQL, change_bursts
 from carepulse.streaming.overdue import OVERDUE_RESULTS_SQL, overdue_results
 from carepulse.streaming.upserts import current_rows, upsert
 
@@ -45,6 +46,34 @@ def test_counts_equal_a_fresh_count_after_every_delivery(spark, scratch_dir):
         assert len(got) == len(fresh_counts(sent))
 
 
+def fresh_runs(changes):
+    once, runs = {}, []
+    for c in changes:
+        once.setdefault(c["change_id"], c)
+    usable = [c for c in once.values() if c["doctor_id"] is not None and c["changed_at"] is not None]
+    for c in sorted(usable, key=lambda c: (c["doctor_id"], c["changed_at"])):
+        last = runs[-1][-1] if runs else None
+        if last and last["doctor_id"] == c["doctor_id"] and c["changed_at"] - last["changed_at"] <= dt.timedelta(minutes=30):
+            runs[-1].append(c)
+        else:
+            runs.append([c])
+    return sorted((r[0]["doctor_id"], r[0]["changed_at"], r[-1]["changed_at"], len(r), len({c["appointment_id"] for c in r} - {None}))
+                  for r in runs if len(r) > 1)
+
+
+def test_runs_equal_fresh_ones_after_every_delivery(spark, scratch_dir):
+    # Many changes lie around midnight, exactly half an hour apart, or at the same time.
+    rng, sent = random.Random(2), []
+    for night in range(1, 5):
+        new = [{"change_id": 100 * night + i, "delivery_no": night, "appointment_id": rng.choice([None, 1, 2, 3]), "doctor_id": rng.choice([None, 1, 2]),
+                "changed_at": rng.choice([None, *[dt.datetime(2025, 1, 1, 21) + dt.timedelta(minutes=15 * k) for k in range(60)]])} for i in range(15)]
+        new += [c | {"delivery_no": night} for c in rng.sample(sent, min(5, len(sent)))]
+        frame(spark, "appointment_change", new).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/appointment_change.parquet")
+        sent += new
+        got = change_bursts(spark, scratch_dir, output=f"{scratch_dir}/out", checkpoint=f"{scratch_dir}/ck").collect()
+        assert sorted(map(tuple, got)) == fresh_runs(sent)
+
+
 def test_late_result_withdraws_the_alert(spark, scratch_dir):
     def deliver(*rows):
         made = [{"lab_result_id": i, "patient_id": 5, "sample_taken": taken and TS(taken), "result_date": done and TS(done)} for i, taken, done in rows]
@@ -70,7 +99,8 @@ def test_batch_reads_only_touched_buckets(spark, scratch_dir):
 
 
 @pytest.mark.parametrize("data", ["sf001", "odd"])
-@pytest.mark.parametrize("job,sql", [(booking_counts_live, BOOKING_COUNTS_LIVE_SQL), (overdue_results, OVERDUE_RESULTS_SQL)])
+@pytest.mark.parametrize("job,sql", [(booking_counts_live, BOOKING_COUNTS_LIVE_SQL), (overdue_results, OVERDUE_RESULTS_SQL),
+                                     (change_bursts, CHANGE_BURSTS_SQL)])
 def test_whole_feed_matches_sql(spark, request, data, job, sql):
     location = request.getfixturevalue(data)
     compare(job(spark, location), location, sql)
