@@ -103,3 +103,34 @@ SELECT patient_id, drug, n AS prescriptions, first_day, last_day, days_covered,
        days_covered / (last_day - first_day + 1) AS covered_share
 FROM c JOIN (SELECT patient_id, drug, count(*) AS n FROM p GROUP BY ALL) USING (patient_id, drug)
 """
+
+
+def drug_overlap(spark: SparkSession, source: Source) -> DataFrame:
+    """For every pair of drugs the patients who took both at once, and on how many days.
+
+    Each patient's days with a drug are first cut into pieces that don't overlap, so a day counts once however many
+    prescriptions cover it. Pieces meet those of the same patient within a calendar month, never pairs of prescriptions. The placeholder
+    for unidentified arrivals takes nothing.
+    """
+    t = Tables.of(spark, source)
+    drugs = t.medication.where("name is not null").select("med_id", F.lower(F.trim("name")).alias("drug"))
+    courses = (t.prescription.where("patient_id <> 1 and start_date <= end_date").join(drugs, "med_id")
+               .groupBy("patient_id", "drug", "start_date").agg(F.max("end_date").alias("to")))
+    before = Window.partitionBy("patient_id", "drug").orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (courses.withColumn("from", F.greatest("start_date", F.date_add(F.max("to").over(before), 1))).where("from <= to")
+              .withColumn("month", F.explode(F.sequence(F.trunc("from", "month"), F.trunc("to", "month"), F.expr("interval 1 month"))))
+              .select("patient_id", "month", "drug", F.greatest("from", "month").alias("from"), F.least("to", F.last_day("month")).alias("to")))
+    other = pieces.toDF("patient_id", "month", "drug_b", "_from", "_to")
+    days = F.datediff(F.least("to", "_to"), F.greatest("from", "_from")) + 1
+    both = (pieces.withColumnRenamed("drug", "drug_a").join(other, ["patient_id", "month"]).where("drug_a < drug_b").withColumn("days", days)
+            .where("days > 0").groupBy("drug_a", "drug_b", "patient_id").agg(F.sum("days").alias("days")))
+    return both.groupBy("drug_a", "drug_b").agg(F.count(F.lit(1)).alias("patients"), F.sum("days").alias("patient_days"))
+
+
+DRUG_OVERLAP_SQL = """
+WITH d AS (SELECT DISTINCT patient_id, lower(trim(name)) AS drug, unnest(generate_series(start_date, end_date, INTERVAL 1 DAY))::DATE AS day
+           FROM prescription JOIN medication USING (med_id)
+           WHERE name IS NOT NULL AND patient_id <> 1 AND start_date <= end_date)
+SELECT a.drug AS drug_a, b.drug AS drug_b, count(DISTINCT a.patient_id)::BIGINT AS patients, count(*)::BIGINT AS patient_days
+FROM d a JOIN d b ON a.patient_id = b.patient_id AND a.day = b.day AND a.drug < b.drug GROUP BY 1, 2
+"""

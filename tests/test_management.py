@@ -7,6 +7,7 @@ import pytest
 
 from builders import TS, D, tables
 from carepulse.plans.management import readmission_curve, visits_cube
+from carepulse.plans.timelines import drug_overlap
 
 
 def test_visits_cube_counts_each_patient_once_in_every_subtotal(spark):
@@ -40,3 +41,15 @@ def test_readmission_curve_is_kaplan_meier(spark):
     care = tables(spark, admission=[s | {"admission_id": i} for i, s in enumerate(stays)])
     got = [tuple(r) for r in readmission_curve(spark, care, D("2025-02-01")).orderBy("days").collect()]
     assert got == [(5, 4, 2, 0.5), (8, 2, 1, pytest.approx(0.25))]
+
+
+def test_drug_overlap_counts_each_day_once(spark):
+    names = {1: "Ibu", 2: " ibu ", 3: "Zinc", 4: None, 5: "Asa"}
+    courses = [(7, 1, "2025-01-30", "2025-02-02"), (7, 2, "2025-02-01", "2025-02-05"), (7, 3, "2025-02-02", "2025-02-04"), (7, 3, "2025-02-04", "2025-02-04"),
+               (7, 4, "2025-01-01", "2025-12-31"), (8, 1, "2025-03-31", "2025-04-01"), (8, 3, "2025-01-01", "2025-03-31"), (8, 5, "2025-04-02", "2025-04-03"),
+               (9, 1, "2025-01-05", "2025-01-01"), (9, 3, "2025-01-01", "2025-01-09"), (1, 1, "2025-01-01", "2025-01-09"), (1, 3, "2025-01-01", "2025-01-09"),
+               (9, 5, "2025-01-01", None), (None, 1, "2025-01-01", "2025-01-02")]
+    care = tables(spark, medication=[{"med_id": i, "name": n} for i, n in names.items()],
+                  prescription=[{"prescription_id": i, "patient_id": p, "med_id": m, "start_date": D(a), "end_date": b and D(b)}
+                                for i, (p, m, a, b) in enumerate(courses)])
+    assert [tuple(r) for r in drug_overlap(spark, care).collect()] == [("ibu", "zinc", 2, 4)]
