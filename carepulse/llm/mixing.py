@@ -128,7 +128,8 @@ def mixture(docs: DataFrame, weights: DataFrame, most_passes: int = 3, keep_all:
     id. Documents without words may be taken but add none. An empty table gives an empty result. The choice depends
     on ids and sizes only, so reruns agree.
     """
-    sizes = docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), _words(text_col).alias("_size"))
+    shared_dir(docs.sparkSession)
+    sizes = docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), _words(text_col).alias("_size")).checkpoint()
     return _taken(sizes, weights, most_passes, keep_all, shard_levels, blocks_per_shard, seed).select(
         F.col("_id").alias(id_col), F.col("_source").alias(source_col), F.col("_size").alias("size"),
         F.col("_total").alias("source_size"), F.col("_target").alias("target"),
