@@ -72,7 +72,7 @@ def close_fingerprints(searched: DataFrame, wanted: DataFrame, radius: int = 3)
     Both tables have a column ``fingerprint``; nulls find nothing. Copies are reduced to one fingerprint first, so
     the result holds pairs of different fingerprints that a caller joins back to its documents.
     """
-    blocks = 8 if radius < 7 else 16
+    blocks = 1 << radius.bit_length()
     size = BITS // 4 // blocks
     tables = list(itertools.combinations(range(blocks), blocks - radius))
 
@@ -86,3 +86,17 @@ def close_fingerprints(searched: DataFrame, wanted: DataFrame, radius: int = 3)
     return (keyed(wanted, "wanted").join(keyed(searched, "found"), "_key")
             .withColumn("distance", distance(F.col("wanted"), F.col("found"))).where(F.col("distance") <= radius)
             .select("wanted", "found", "distance").distinct())
+
+
+def count_close(prints: DataFrame, wanted: Column, radius: int = 3, id_col: str = "doc_id") -> DataFrame:
+    """(id, n_close) for the rows of ``prints`` (id, fingerprint) that ``wanted`` picks.
+
+    n_close counts the other rows with a fingerprint at most ``radius`` bits away. Copies are counted, not written out.
+    Ids are unique. Rows without a fingerprint are left out, and an empty table gives an empty result.
+    """
+    known = prints.select(F.col(id_col).alias("_id"), "fingerprint", wanted.alias("_wanted")).where("fingerprint is not null")
+    copies = known.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("_copies"), F.bool_or("_wanted").alias("_wanted"))
+    close = (close_fingerprints(copies, copies.where("_wanted"), radius)
+             .join(copies.select(F.col("fingerprint").alias("found"), "_copies"), "found")
+             .groupBy(F.col("wanted").alias("fingerprint")).agg((F.sum("_copies") - 1).alias("n_close")))
+    return known.where("_wanted").join(close, "fingerprint").select(F.col("_id").alias(id_col), "n_close")

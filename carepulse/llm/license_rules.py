@@ -29,7 +29,7 @@ bsd | redistribution and use in source | redistribution and use in source and bi
 bsd-3-clause | endorse or promote | neither the name of .{1,80}? may be used to endorse or promote products derived from this software
 bsd-4-clause | advertising materials | all advertising materials mentioning features or use of this software must display the following acknowledge?ment
 apache-2.0 | limitations under the license | see the license for the specific language governing permissions and limitations under the license
-apache-2.0 | you may not use this file | you may not use this file except in compliance with the license
+apache-2.0 | in compliance with the license | you may not use this file except in compliance with the license
 gpl | the terms of the gnu general | (redistribute it and or modify it|redistributed) under the terms of the gnu general public license
 lgpl | the terms of the gnu l | redistribute it and or modify it under the terms of the gnu (lesser|library) general public license
 agpl | the terms of the gnu affero | redistribute it and or modify it under the terms of the gnu affero general public license
@@ -40,7 +40,7 @@ cddl-1.0 | common development and distribution | subject to the terms of the com
 epl | accompanying materials | this program and the accompanying materials are made available under the terms of the eclipse public license
 zlib | origin of this software | the origin of this software must not be misrepresented
 unlicense | released into the public domain | this is free and unencumbered software released into the public domain
-wtfpl | what the fuck | you just do what the fuck you want to
+wtfpl | fuck | you just do what the fuck you want to
 boost-1.0 | boost software license | distributed under the boost software license version 1 0
 postgresql | without a written agreement | for any purpose without fee and without a written agreement is hereby granted
 cc0-1.0 | waived all copyright | has waived all copyright and related or neighbou?ring rights
@@ -54,6 +54,51 @@ proprietary | confidential | (proprietary and confidential|confidential and prop
 proprietary | prior written permission | no part of this (publication|book|work|document|material) may be reproduced .{0,200}?without the prior written permission
 proprietary | unauthori | unauthori[sz]ed (copying|use|reproduction|distribution) .{0,80}?is (strictly )?prohibited
 public-domain | public domain | (released|placed|dedicated|is|are) (in|into|to|in to) the public domain
+apache-2.0 | obtain a copy of the license | you may obtain a copy of the license at http www apache org licenses license 2 0
+apache-1.1 | apache software foundation | this product includes software developed by the apache software foundation
+gpl | general public license | you should have received a copy of the gnu general public license along with
+lgpl | general public license | you should have received a copy of the gnu (lesser|library) general public license along with
+agpl | general public license | you should have received a copy of the gnu affero general public license along with
+gpl-classpath | permission to link | the copyright holders of this library give you permission to link this library with independent modules
+bsd-4-clause-uc | university of california | this product includes software developed by the university of california berkeley and its contributors
+ncsa | deal with the software | to deal with the software without restriction including without limitation the rights to use copy modify
+hpnd | permission to use copy modify | permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted
+icu | permission notice appear in all copies | provided that the above copyright notice s and this permission notice appear in all copies of the software
+json | software shall be used for good | the software shall be used for good not evil
+beerware | beer | you can buy me a beer in return
+libpng | png | the png reference library is supplied as is
+ijg | this software is based | this software is based in part on the work of the independent jpeg group
+freetype | this software are copyright | portions of this software are copyright .{0,40}?the freetype project
+info-zip | info zip license | of the info zip license
+afl | academic free license | licensed under the academic free license version
+osl | open software license | licensed under the open software license version
+eupl | licensed under the eupl | licensed under the eupl version
+cecill | license under french law | this software is governed by the cecill (b |c )?license under french law
+ms-pl | this license governs use | this license governs use of the accompanying software if you use the software you accept this license
+cc0-1.0 | creative commons | creative commons legal code cc0 1 0 universal
+odbl-1.0 | open database license | this .{1,60}? is made available under the open database license
+odc-by-1.0 | open data commons | this .{1,60}? is made available under the open data commons attribution license
+pddl-1.0 | dedication and license | made available under the public domain dedication and license
+ogl | licensed under the open government | contains public sector information licensed under the open government licen[cs]e
+proprietary | trade secrets | contains (confidential information and )?trade secrets of
+proprietary | licensed not sold | (the|this) software is licensed not sold
+proprietary | disassemble the software | you may not reverse engineer decompile or disassemble the software
+non-commercial | non commercial use only | for (personal )?non commercial use only
+"""
+
+# Identifiers that follow "SPDX-License-Identifier:" in source files, as published in the SPDX licence list.
+IDENTIFIERS = """
+0BSD AFL-1.1 AFL-1.2 AFL-2.0 AFL-2.1 AFL-3.0 AGPL-1.0-only AGPL-1.0-or-later AGPL-3.0-only AGPL-3.0-or-later
+Apache-1.0 Apache-1.1 Apache-2.0 APSL-2.0 Artistic-1.0 Artistic-1.0-Perl Artistic-2.0 Beerware BlueOak-1.0.0
+BSD-1-Clause BSD-2-Clause BSD-2-Clause-Patent BSD-3-Clause BSD-3-Clause-Clear BSD-4-Clause BSD-4-Clause-UC BSL-1.0
+BUSL-1.1 bzip2-1.0.6 CC-BY-3.0 CC-BY-4.0 CC-BY-NC-4.0 CC-BY-NC-ND-4.0 CC-BY-NC-SA-4.0 CC-BY-ND-4.0 CC-BY-SA-3.0
+CC-BY-SA-4.0 CC0-1.0 CDDL-1.0 CDDL-1.1 CECILL-2.1 CECILL-B CECILL-C CPAL-1.0 CPL-1.0 curl ECL-2.0 EFL-2.0 EPL-1.0
+EPL-2.0 EUPL-1.1 EUPL-1.2 FTL GFDL-1.1-only GFDL-1.2-only GFDL-1.3-only GFDL-1.3-or-later GPL-1.0-only
+GPL-1.0-or-later GPL-2.0-only GPL-2.0-or-later GPL-3.0-only GPL-3.0-or-later HPND ICU IJG IPL-1.0 ISC JSON
+LGPL-2.0-only LGPL-2.0-or-later LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0-only LGPL-3.0-or-later Libpng LPPL-1.3c
+MIT MIT-0 MPL-1.0 MPL-1.1 MPL-2.0 MS-PL MS-RL MulanPSL-2.0 NCSA NPL-1.1 ODbL-1.0 OFL-1.1 OpenSSL OSL-3.0
+PDDL-1.0 PHP-3.0 PHP-3.01 PostgreSQL PSF-2.0 Python-2.0 QPL-1.0 Ruby SISSL Sleepycat SSPL-1.0 Unicode-DFS-2016
+Unlicense UPL-1.0 Vim W3C WTFPL X11 Zlib ZPL-2.0 ZPL-2.1
 """
 
 # Licences by name: label, keyword, name, and the versions that exist.
@@ -100,6 +145,7 @@ python | python | python (software foundation )?license |
 openssl | openssl license | openssl license |
 cc0 | cc0 | (creative commons )?cc0 | 1 0
 public-domain | public domain | public domain (work|dedication|mark) |
+cc | creative commons | creative commons licen[cs]e |
 copyright | copyright | copyright( c)? (19|20)[0-9]{2} |
 copyright | rights reserved | (some|no) rights reserved |
 licensed | license | (licensed|released|distributed|published|available) under (the|a|an) |
@@ -119,13 +165,19 @@ def _sentences() -> list[Rule]:
     return [Rule(label, 3, keyword, pattern) for label, keyword, pattern in _cells(SENTENCES)]
 
 
+def _identifiers() -> list[Rule]:
+    """One rule for each identifier, which is its own label in lower case."""
+    names = [name.lower() for name in IDENTIFIERS.split()]
+    return [Rule(n, 3, "spdx license", "spdx license identifier " + re.sub("[-.]", " ", n)) for n in names]
+
+
 def _versioned(label: str, keyword: str, name: str, version: str) -> Rule:
     return Rule(f"{label}-{version.replace(' ', '.')}", 2, keyword, f"{name} (version |v )?v?{version}")
 
 
 def rules() -> list[Rule]:
-    """All rules: sentences, named licences with and without versions, and the Creative Commons family."""
-    found = _sentences()
+    """All rules: sentences, identifiers, named licences with and without versions, and the Creative Commons family."""
+    found = _sentences() + _identifiers()
     for label, keyword, name, versions in _cells(NAMED):
         found.append(Rule(label, 1, keyword, name))
         found += [_versioned(label, keyword, name, v.strip()) for v in versions.split(",") if v.strip()]

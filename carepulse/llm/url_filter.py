@@ -2,7 +2,8 @@
 
 The models give the chance of each next character after up to four others, one for rejected and one for accepted
 addresses. A long context that was rarely seen leans on the shorter ones. An address scores the mean logarithm of
-the ratio of both chances, so long and short addresses compare. The threshold is set on the accepted addresses.
+the ratio of both chances, so long and short addresses compare. A few words that only unwanted hosts bear give the
+first examples; the models find the others. The threshold is set on addresses that a rule allows.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from carepulse.llm.corpus import corpus_table
 from carepulse.runtime import shared_dir
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-REJECTED_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
-ORDER, LEAN, ALPHABET = 5, 2.0, 128
+REJECTED_WORDS = ("adult", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
+ORDER, LEAN, ALPHABET, PARTS = 5, 2.0, 128, 5
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -37,31 +38,42 @@ def rule_of(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def character_models(counts: DataFrame) -> DataFrame:
-    """(gram, ratio) from (gram, accepted, rejected): log of the last character's chances, rejected over accepted."""
+    """(gram, ratios) from (gram, accepted, rejected): log of the last character's chances, rejected over accepted.
+
+    ``accepted`` holds one count for each of the ``PARTS`` parts of the hosts, and ``ratios`` one ratio for each part,
+    taken from the accepted addresses of all others.
+    """
+    names = ["r", *(f"a{part}" for part in range(PARTS))]
+    others = lambda part: sum((F.get("accepted", F.lit(p)) for p in range(PARTS) if p != part), F.lit(0))
+    counts = counts.select("gram", F.col("rejected").alias("r"), *[others(part).alias(f"a{part}") for part in range(PARTS)])
     below = None
     for k in range(1, ORDER + 1):
         gram, context = F.substring("gram", ORDER - k + 1, k), Window.partitionBy(F.substring("gram", 1, k - 1))
-        level = counts.select(gram.alias("gram"), "accepted", "rejected").groupBy("gram").agg(
-            F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
-        level = level.withColumn("_a", F.sum("accepted").over(context)).withColumn("_r", F.sum("rejected").over(context))
+        level = counts.select(gram.alias("gram"), *names).groupBy("gram").agg(*[F.sum(n).alias(n) for n in names])
+        level = level.select("*", *[F.sum(n).over(context).alias(f"all_{n}") for n in names])
         if below is None:
-            level = level.withColumn("_pa", F.lit(1 / ALPHABET)).withColumn("_pr", F.lit(1 / ALPHABET))
+            level = level.select("*", *[F.lit(1 / ALPHABET).alias(f"short_{n}") for n in names])
         else:
-            level = level.withColumn("_short", F.substring("gram", 2, k - 1)).join(below.toDF("_short", "_pa", "_pr"), "_short")
-        below = level.select("gram", ((F.col("accepted") + LEAN * F.col("_pa")) / (F.col("_a") + LEAN)).alias("pa"),
-                             ((F.col("rejected") + LEAN * F.col("_pr")) / (F.col("_r") + LEAN)).alias("pr"))
-    return below.select("gram", F.log(F.col("pr") / F.col("pa")).alias("ratio"))
+            shorter = below.toDF("_short", *[f"short_{n}" for n in names])
+            level = level.withColumn("_short", F.substring("gram", 2, k - 1)).join(shorter, "_short")
+        below = level.select("gram", *[((F.col(n) + LEAN * F.col(f"short_{n}")) / (F.col(f"all_{n}") + LEAN)).alias(n) for n in names])
+    return below.select("gram", F.array(*[F.log(F.col("r") / F.col(n)) for n in names[1:]]).alias("ratios"))
 
 
 def model_scores(addresses: DataFrame) -> DataFrame:
-    """(address, rejected, score) for the distinct rows of ``addresses`` (address, rejected), which also train."""
-    known = addresses.distinct()
+    """(address, score) for the distinct rows of ``addresses`` (address, host, rejected), which also train.
+
+    The hosts are dealt into ``PARTS`` parts. The accepted addresses of a part don't teach the model that scores it, so
+    an unwanted host that nobody listed can't vouch for itself.
+    """
+    known = addresses.where("address <> ''").distinct().withColumn("part", F.pmod(F.xxhash64("host"), F.lit(PARTS)).cast("int"))
     padded = F.concat(F.lit("\x02" * (ORDER - 1)), "address")
-    grams = known.where("address <> ''").select("address", "rejected", F.explode(F.transform(
+    grams = known.select("address", "rejected", "part", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("address")), lambda i: F.substring(padded, i, F.lit(ORDER)))).alias("gram"))
-    counts = grams.groupBy("gram").agg(F.count_if(~F.col("rejected")).alias("accepted"), F.count_if("rejected").alias("rejected"))
-    return (grams.join(character_models(counts.checkpoint()), "gram").groupBy("address", "rejected")
-            .agg(F.avg("ratio").alias("score")))
+    accepted = [F.count_if(~F.col("rejected") & (F.col("part") == part)) for part in range(PARTS)]
+    counts = grams.groupBy("gram").agg(F.array(*accepted).alias("accepted"), F.count_if("rejected").alias("rejected"))
+    return (grams.join(character_models(counts.checkpoint()), "gram").groupBy("address")
+            .agg(F.avg(F.get("ratios", F.col("part"))).alias("score")))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, rejected_words: tuple[str, ...] = REJECTED_WORDS,
@@ -69,24 +81,28 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, rejected_w
     """(id, host, path, rule, verdict, score) for every row of ``pages``.
 
     A rule's verdict is final. Other addresses are blocked if they score above the threshold, which is at least 0
-    and loses at most a share ``accepted_lost`` of accepted addresses. The models learn from all addresses; those
-    whose host has one of ``rejected_words`` between dots and hyphens are the rejected ones. An address that is null
-    or has no host and path has no score and is allowed. Repeated rows are judged alike; an empty table gives an
-    empty result.
+    and loses at most a share ``accepted_lost`` of the addresses that rules allow, or of all accepted ones where no rule
+    allows any. The models learn from all addresses; those whose host has one of ``rejected_words`` between dots and
+    hyphens are the rejected ones. Others like these are blocked without being listed; where no host is listed, the
+    models block nothing. An address that is null or has no host and path has no score and is allowed. Repeated rows are judged alike; an empty table gives an empty result.
     """
     shared_dir(pages.sparkSession)
     rules = RULES if rules is None else rules
     host, path = host_and_path(F.col(url_col))
     judged = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
     judged = judged.withColumn("rule", rule_of(F.col("host"), F.col("path"), rules)).withColumn("address", F.concat("host", "path"))
-    rejected = F.rlike("host", F.lit(rf"(^|[.-])({'|'.join(rejected_words)})([.-]|$)"))
-    scores = model_scores(judged.select("address", rejected.alias("rejected"))).checkpoint()
-    threshold = scores.where("not rejected").agg(F.percentile_approx("score", 1 - accepted_lost, 10_000)).first()[0]
     by_rule = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         by_rule = F.when(F.col("rule") == rule, verdict).otherwise(by_rule)
-    by_model = F.when(F.col("score") > max(0.0, threshold or 0.0), "block").otherwise("allow")
-    return judged.join(scores.groupBy("address").agg(F.max("score").alias("score")), "address", "left").select(
+    rejected = F.rlike("host", F.lit(rf"(^|[.-])({'|'.join(rejected_words)})([.-]|$)"))
+    seen = judged.select("address", "host", rejected.alias("rejected"), F.coalesce(by_rule == "allow", F.lit(False)).alias("trusted"))
+    scores = model_scores(seen.select("address", "host", "rejected")).checkpoint()
+    cut = lambda group: F.percentile_approx(F.when(group, F.col("score")), 1 - accepted_lost, 10_000)
+    taught, trusted, accepted = scores.join(seen.distinct(), "address").agg(
+        F.bool_or("rejected"), cut(F.col("trusted") & ~F.col("rejected")), cut(~F.col("rejected"))).first()
+    threshold = max(0.0, (accepted or 0.0) if trusted is None else trusted)
+    by_model = F.when(F.lit(bool(taught)) & (F.col("score") > threshold), "block").otherwise("allow")
+    return judged.join(scores, "address", "left").select(
         id_col, "host", "path", "rule", F.coalesce(by_rule, by_model).alias("verdict"), "score")
 
 

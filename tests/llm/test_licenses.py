@@ -3,8 +3,8 @@
 import random
 import re
 
-from carepulse.llm.license_rules import NAMED, SENTENCES, rules
-from carepulse.llm.licenses import BASE_PHRASES, scan_licenses
+from carepulse.llm.license_rules import IDENTIFIERS, NAMED, SENTENCES, rules
+from carepulse.llm.licenses import BASE_PHRASES, matches, scan_licenses
 
 
 def base_of(text):
@@ -61,11 +61,29 @@ def test_every_rule_finds_its_sentences(spark):
             label, _, pattern = re.split(r" \|(?: |$)", line)[:3]
             texts += [(label, s + " license" * (label == "licensed")) for s in sentences_of(pattern)]
             assert all(re.fullmatch(pattern, s) for s in sentences_of(pattern)), pattern
+    texts += [(name.lower(), f"// SPDX-License-Identifier: {name}\n") for name in IDENTIFIERS.split()]
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
     got = {r.doc_id: r.labels.split(",") for r in scan_licenses(docs).collect()}
     assert [t for i, t in enumerate(texts) if t[0] not in got[i]] == []
 
 
+def test_contained_matches_are_dropped(spark):
+    rng, found = random.Random(3), rules()
+    parts = ["gnu", "gpl", "general public license", "lesser", "version", "v", "2", "0", "3", "spdx license identifier", "only", "bsd", "clause", "clear",
+             "licensed under the", "apache license", "creative commons attribution", "share alike", "4", "a"]
+    texts = [" " + " ".join(rng.choices(parts, k=rng.randint(1, 30))) + " " for _ in range(150)]
+    expected = set()
+    for i, text in enumerate(texts):
+        spans = [(m.start(), m.end(), r.priority, n) for n, r in enumerate(found) if r.keyword in text
+                 for m in re.finditer(f"(?<= )(?:{r.pattern})(?= )", text)]
+        for b, e, p, n in spans:
+            if not any(x <= b and e <= y and q >= p and ((x, y, q) != (b, e, p) or m < n) for x, y, q, m in spans):
+                expected.add((i, found[n].label, p, b - 1, e - 1))
+    got = matches(spark.createDataFrame(list(enumerate(texts)), "_id long, _words string"), found).collect()
+    begin = min(r.begin for r in got) - min(b for *_, b, _ in expected)
+    assert {(r._id, r.label, r.priority, r.begin - begin, r.end - begin) for r in got} == expected
+
+
 def test_every_keyword_is_in_its_pattern():
     found = rules()
     assert len(found) > 200 and len({(r.label, r.pattern) for r in found}) == len(found)

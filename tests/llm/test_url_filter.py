@@ -1,9 +1,14 @@
 """Address rules against a plain reading, and the models on addresses they have to tell apart."""
 
+import math
 import random
 import re
+from collections import Counter
 
-from carepulse.llm.url_filter import RULES, judge_urls
+import pytest
+import xxhash
+
+from carepulse.llm.url_filter import RULES, judge_urls, model_scores
 
 
 def plain(url):
@@ -37,5 +42,43 @@ def test_models_block_what_looks_rejected(spark):
     assert len(blocked & set(range(600, 750))) >= 140
 
 
+def plain_scores(addresses):
+    """The mean log ratio of every address under models counted character by character."""
+    part = lambda host: (xxhash.xxh64(host.encode(), seed=42).intdigest() + 2**63) % 2**64 - 2**63
+    grams = lambda address: [("\x02" * 4 + address)[i:i + 5] for i in range(len(address))]
+
+    def chances(texts):
+        seen = Counter(g[5 - k:] for t in texts for g in grams(t) for k in range(1, 6))
+        before = Counter(g[5 - k:4] for t in texts for g in grams(t) for k in range(1, 6))
+
+        def chance(gram):
+            return (seen[gram] + 2 * (chance(gram[1:]) if len(gram) > 1 else 1 / 128)) / (before[gram[:-1]] + 2)
+        return chance
+
+    rejected = chances([a for a, _, bad in addresses if bad])
+    accepted = [chances([a for a, h, bad in addresses if not bad and part(h) % 5 != p]) for p in range(5)]
+    return {a: sum(math.log(rejected(g) / accepted[part(h) % 5](g)) for g in grams(a)) / len(a) for a, h, _ in addresses}
+
+
+def test_scores_equal_a_plain_model(spark):
+    rng = random.Random(4)
+    hosts = ["".join(rng.choices("abé.-", k=rng.randint(1, 9))) for _ in range(40)]
+    addresses = sorted({(h + "/" + "".join(rng.choices("ab/", k=rng.randint(0, 6))), h, i % 4 == 0) for i, h in enumerate(sorted(set(hosts))) for _ in range(4)})
+    got = {r.address: r.score for r in model_scores(spark.createDataFrame(addresses * 2, "address string, host string, rejected boolean")).collect()}
+    assert got == pytest.approx(plain_scores(addresses), abs=1e-9)
+
+
+def test_unlisted_hosts_are_found_by_their_likeness(spark):
+    rng = random.Random(2)
+    good = [f"http://{a}{b}.example.{rng.choice(['com/', 'org/fr/'])}{rng.randint(1, 99)}" for a in ("garden", "museum", "school", "library", "harbour") for b in range(60)]
+    listed = [f"http://{a}-{b}.example.com/{n}" for a in ("casino", "poker", "pills") for b in ("win", "club", "money") for n in range(9)]
+    unlisted = [f"http://{host}.example.com/{n}" for host in ("casinos-win", "kasino-club", "pokers-money") for n in range(9)]
+    urls = good + listed + unlisted
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    blocked = {urls[r.page_id] for r in rows if r.verdict == "block"}
+    assert len(blocked & set(good)) <= 6
+    assert len(blocked & set(unlisted)) >= 0.9 * len(unlisted)
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
