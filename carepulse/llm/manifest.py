@@ -4,9 +4,8 @@ Every row is a leaf. Each part of the dataset (a language, say) has a tree of it
 nodes become one, and the parts' roots are the leaves of the tree that gives the root of the dataset.
 
 Trees are built block by block: a task takes 4096 aligned nodes up to one, and the next pass takes those on. The
-way back down gives every block the siblings above it. A changed row then makes a new version of the tree that
-shares all nodes but the row's ancestors. They are copied inside the row's own block, and from there upwards with
-the siblings that the block was given, so versions of the upper levels are made where their rows are.
+way back down gives every block the siblings above it. With them every row is folded up to the root again, inside its
+own block. A changed row so makes a new version of the tree that shares all nodes but the row's ancestors.
 """
 
 from __future__ import annotations
@@ -98,17 +97,18 @@ def _prove(levels: int):
     def prove(block: pa.Table, top: pa.Table) -> pa.Table:
         rows = block.sort_by("position")
         built = block_levels(rows.column("node").to_pylist(), rows.column("group_rows")[0].as_py(), levels)
-        upper, proofs, versions = top.to_pylist()[0], [], []
-        for i, changed in enumerate(rows.column("changed").to_pylist()):
+        upper, proofs, versions, folded = top.to_pylist()[0], [], [], []
+        for i, (leaf, changed) in enumerate(zip(rows.column("node").to_pylist(), rows.column("changed").to_pylist())):
             before, after = siblings(built, i)
             pairs = list(zip(before + upper["before"], after + upper["after"]))
             proofs.append(digest([part for pair in pairs for part in pair]))
-            version = [changed] if changed else []
-            for left, right in pairs if changed else ():
-                version.append(digest([left, version[-1], right]))
-            versions.append(version)
+            way = [changed or leaf]
+            for left, right in pairs:
+                way.append(digest([left, way[-1], right]))
+            versions.append(way if changed else [])
+            folded.append(way[-1])
         return pa.table({"id": rows.column("id"), "tree": rows.column("tree"), "leaf": rows.column("node"), "proof": proofs,
-                         "version": pa.array(versions, pa.list_(pa.string()))})
+                         "version": pa.array(versions, pa.list_(pa.string())), "folded": folded})
     return prove
 
 
@@ -118,7 +118,8 @@ def audit(docs: DataFrame, copy: DataFrame, id_col: str = "doc_id", part_col: st
 
     ``copy`` holds rows of the same dataset as found elsewhere; a row that it lacks counts as unchanged. version lists
     the digests that a copied row replaces, from its leaf to the root, and is empty for rows not in ``copy``.
-    folded_root is the root with the copied row in place, and verified tells whether it is still the dataset's.
+    folded_root is the root computed anew from the copied row, or else from the row itself, and its siblings; verified
+    tells whether it is still the dataset's.
     proof_sha256 is the digest of all siblings on the way from leaf to root.
 
     Parts are ordered by their text in UTF-8, rows within them by id; nulls come first and are a part of their own. Rows
@@ -142,10 +143,9 @@ def audit(docs: DataFrame, copy: DataFrame, id_col: str = "doc_id", part_col: st
     over_blocks = _descend(parts[1:], over_parts, levels) if len(parts) > 1 else over_parts
     id_type = dict(leaves.dtypes)["id"]
     proved = _blocks(leaves, levels).cogroup(over_blocks.groupBy("tree", "position")).applyInArrow(
-        _prove(levels), f"id {id_type}, tree string, leaf string, proof string, version array<string>")
+        _prove(levels), f"id {id_type}, tree string, leaf string, proof string, version array<string>, folded string")
     roots = tops.join(whole[-1].select("tree", F.col("node").alias("root")), "tree").select(
         F.col("part").alias("tree"), F.col("node").alias("subroot"), "root")
-    folded = F.coalesce(F.get("version", F.size("version") - 1), "root")
     return proved.join(roots, "tree").select(
         F.col("id").alias(id_col), "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), "version",
-        folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
+        F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))

@@ -3,9 +3,10 @@
 import hashlib
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
-from carepulse.llm.manifest import COLUMNS, audit
+from carepulse.llm.manifest import COLUMNS, _prove, audit
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, tree string, position int"
 
@@ -83,3 +84,13 @@ def test_repeated_null_and_no_rows(spark):
     got = audit(docs, docs.where("doc_id = 2")).collect()
     assert len(got) == 5 and all(r.verified for r in got) and {len(r.version) for r in got if r.doc_id != 2} == {0}
     assert audit(docs.limit(0), docs).count() == 0
+
+
+def test_unchanged_rows_are_folded_with_their_siblings():
+    leaves = [sha(str(i)) for i in range(10)]
+    block = pa.table({"id": range(10), "tree": ["=en"] * 10, "position": range(10), "group_rows": [10] * 10, "node": leaves,
+                      "changed": pa.nulls(10, pa.string())})
+    top = pa.table({"tree": ["=en"], "position": [0], "before": [["left"]], "after": [["right"]]})
+    found = _prove(4)(block, top)
+    assert set(found["folded"].to_pylist()) == {sha("left", sha(sha(*leaves[:8]), sha(*leaves[8:])), "right")}
+    assert found["version"].to_pylist() == [[]] * 10
