@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.plans.common import REPORT_DATE
@@ -19,24 +19,32 @@ def visits_cube(spark: SparkSession, source: Source) -> DataFrame:
 
     by_dept, by_month and by_insurance tell which traits a row is split by. Null is a value like any other: a doctor or patient
     who is not registered has no department or insurance. Appointments are read once and reduced to one row for each patient,
-    department and month. A patient has one insurance, so numbers of different patients add up over insurances and need
-    counting for departments and months only.
+    department and month. Of a patient's rows, the first of all, of each department and of each month are marked, so numbers of
+    different patients are sums of marks, and subtotals are made from one row for each combination of traits. A patient has
+    one insurance, so the numbers add up over insurances.
     """
     t = Tables.of(spark, source)
     month = F.trunc("appt_datetime", "month")
-    visits = (t.table("appointment", "appt_datetime", "patient_id", "doctor_id").where("appt_datetime is not null and patient_id is not null")
-              .groupBy("patient_id", "doctor_id", month.alias("month")).agg(F.count(F.lit(1)).alias("appointments"))
+    people = (t.table("appointment", "appt_datetime", "patient_id", "doctor_id").where("appt_datetime is not null and patient_id is not null")
               .join(t.doctor.select("doctor_id", "dept_id"), "doctor_id", "left")
+              .groupBy("patient_id", "dept_id", month.alias("month")).agg(F.count(F.lit(1)).alias("appointments"))
               .join(t.patient.select("patient_id", F.col("primary_insurance").alias("insurance")), "patient_id", "left"))
-    kinds = F.array(*[F.struct(F.lit(d).alias("by_dept"), F.lit(m).alias("by_month")) for d in (True, False) for m in (True, False)])
-    split = ["by_dept", "by_month", "dept_id", "month", "insurance"]
-    people = (visits.groupBy("dept_id", "month", "insurance", "patient_id").agg(F.sum("appointments").alias("appointments"))
-              .withColumn("_kind", F.explode(kinds)).select("patient_id", "insurance", "appointments", "_kind.*", F.when(F.col("_kind.by_dept"), F.col("dept_id")).alias("dept_id"),
-                                                            F.when(F.col("_kind.by_month"), F.col("month")).alias("month"))
-              .groupBy(*split, "patient_id").agg(F.sum("appointments").alias("appointments")))
-    by_insurance = people.groupBy(*split).agg(F.sum("appointments").alias("appointments"), F.count(F.lit(1)).alias("patients"))
-    return (by_insurance.withColumn("by_insurance", F.explode(F.array(F.lit(True), F.lit(False))))
-            .withColumn("insurance", F.when(F.col("by_insurance"), F.col("insurance")))
+
+    def first(of: list[str], order: list[str]) -> Column:
+        return F.row_number().over(Window.partitionBy("patient_id", "insurance", *of).orderBy(*order)) == 1
+
+    # By department and by month or not; three of the four windows share one order.
+    marks = {(True, True): first(["dept_id", "month"], ["appointments"]), (True, False): first(["dept_id"], ["month", "appointments"]),
+             (False, False): first([], ["dept_id", "month", "appointments"]), (False, True): first(["month"], ["dept_id"])}
+    for (d, m), mark in marks.items():
+        people = people.withColumn(f"_{d}_{m}", mark)
+    cells = people.groupBy("dept_id", "month", "insurance").agg(
+        F.sum("appointments").alias("appointments"), *[F.count_if(f"_{d}_{m}").alias(f"_{d}_{m}") for d, m in marks])
+    kinds = F.array(*[F.struct(F.lit(d).alias("by_dept"), F.lit(m).alias("by_month"), F.lit(i).alias("by_insurance"), F.col(f"_{d}_{m}").alias("patients"))
+                      for d, m in marks for i in (True, False)])
+    traits = [F.when(F.col(f"_kind.{by}"), F.col(c)).alias(c)
+              for by, c in (("by_dept", "dept_id"), ("by_month", "month"), ("by_insurance", "insurance"))]
+    return (cells.withColumn("_kind", F.explode(kinds)).select("_kind.*", *traits, "appointments")
             .groupBy("by_dept", "by_month", "by_insurance", "dept_id", "month", "insurance")
             .agg(F.sum("appointments").alias("appointments"), F.sum("patients").alias("patients")))
 

@@ -28,6 +28,12 @@ def test_visits_cube_counts_each_patient_once_in_every_subtotal(spark):
     assert got == {k: (n, len(people)) for k, (n, people) in expected.items()}
 
 
+def test_visits_cube_makes_subtotals_without_copies_of_patients(spark):
+    plan = visits_cube(spark, tables(spark))._jdf.queryExecution().optimizedPlan().toString()
+    above_copies = plan[:plan.rindex("Generate explode")] if "Generate explode" in plan else ""
+    assert above_copies and "patient_id" not in above_copies
+
+
 def test_readmission_curve_is_kaplan_meier(spark):
     def stay(patient, admitted, left):
         return {"patient_id": patient, "admit_date": TS(admitted), "discharge_date": left and TS(left)}
