@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from carepulse.llm.corpus import corpus_table
 from carepulse.llm.tokens import default_tokenizer, encoded
 
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 1024
 PIECES = "_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 

@@ -2,6 +2,9 @@
 
 Such a tokenizer first cuts a text into pieces, which are words, numbers, punctuation and white space, and never merges
 across them. Every Python worker keeps the ids of the pieces it has met lately and gives only new ones to the tokenizer.
+
+Most cuts show in two neighbouring bytes, so many texts are cut there at once, and equal parts are looked up once. A part
+that still holds several pieces is cut by the full rule.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ import functools
 import os
 import re
 
+import numpy as np
 import pyarrow as pa
 import regex
 
@@ -26,6 +30,23 @@ def _byte_letters() -> dict[int, int]:
 
 
 _LETTERS = _byte_letters()
+_BYTES = np.arange(256)
+_LETTER = np.isin(_BYTES, list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+_NO_LETTER = (_BYTES < 128) & ~_LETTER
+# First bytes of characters that are never white space; those left out begin some that are.
+_SOLID = (_BYTES > 32) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+
+
+def _cuts(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where to cut texts that lie one after another and end at ``ends``: around them, after a letter, and before a space
+    that leads a word. A piece begins at each of these places."""
+    cut = np.zeros(len(text) + 1, bool)
+    cut[1:-1] = _LETTER[text[:-1]] & _NO_LETTER[text[1:]]
+    leads = (text[:-1] == 32) & _SOLID[text[1:]]
+    leads[ends[(ends > 0) & (ends < len(text))] - 1] = False
+    cut[:-2] |= leads
+    cut[0] = cut[ends] = True
+    return np.flatnonzero(cut)
 
 
 def default_tokenizer() -> str:
@@ -51,26 +72,42 @@ class Encoder:
         self._lately: dict[str, bytes] = {}
         self._before: dict[str, bytes] = {}
 
-    def _pieces(self, text: str) -> list[str]:
-        if not self._cut.search(text):
-            return _PIECE.findall(text)
-        parts = [p for p in self._cut.split(text) if p]
-        return [x for p in parts for x in ([p] if p in self._special else _PIECE.findall(p))]
-
     def _encoded(self, piece: str) -> bytes:
-        if piece in self._special:
-            return self._special[piece]
         letters = piece.encode().decode("latin-1").translate(_LETTERS)
         return b"".join([token.id.to_bytes(4, "little") for token in self._model.tokenize(letters)])
 
+    def _ids(self, part: str) -> bytes:
+        found = self._lately.get(part) or self._before.get(part)
+        if not found:
+            word = part.isascii() and part.removeprefix(" ").isalpha()
+            pieces = [part] if word else _PIECE.findall(part)
+            if len(pieces) > 1:
+                return b"".join(map(self._ids, pieces))
+            found = self._encoded(part)
+        self._lately[part] = found
+        return found
+
+    def _encode_plain(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts without special tokens."""
+        raw = [t.encode() for t in texts]
+        ends = np.cumsum([len(t) for t in raw], dtype=np.int64)
+        if not len(ends) or not ends[-1]:
+            return [b""] * len(texts)
+        joined = b"".join(raw)
+        cuts = _cuts(np.frombuffer(joined, np.uint8), ends)
+        parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined)).dictionary_encode()
+        known, different = self._lately.get, parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array([known(p) or self._ids(p) for p in different], pa.large_binary()).take(parts.indices)
+        _, starts, data = ids.buffers()
+        stops = np.frombuffer(starts, np.int64)[np.searchsorted(cuts, ends)].tolist()
+        return [data[a:b].to_pybytes() for a, b in zip([0, *stops], stops)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self._lately) > PIECES_KEPT:
             self._before, self._lately = self._lately, {}
-        split = [self._pieces(t) for t in texts]
-        for piece in set().union(*split) - self._lately.keys():
-            self._lately[piece] = self._before.get(piece) or self._encoded(piece)
-        look = self._lately.__getitem__
-        return [b"".join(map(look, pieces)) for pieces in split]
+        split = [[p for p in self._cut.split(t) if p] if self._cut.search(t) else [t] for t in texts]
+        plain = iter(self._encode_plain([p for parts in split for p in parts if p not in self._special]))
+        return [b"".join([self._special.get(p) or next(plain) for p in parts]) for parts in split]
 
 
 @functools.cache

@@ -8,10 +8,11 @@ import pytest
 from tokenizers import Tokenizer
 
 from carepulse.llm.packing import OpenSequences, pack_documents
-from carepulse.llm.tokens import Encoder, default_tokenizer
+from carepulse.llm.tokens import _PIECE, Encoder, _cuts, default_tokenizer
 
 ODD = ["", " ", "  two  spaces ", "a\n b", "a \nb", "tab\t x", "<|endoftext|> x", "it's we'll", " x   y", "a \x1cb",
-       "Ġ Ġx", "é 漢字 漢 字 🙂 🙂", "line one.\nLine two  \n\n  three", "1 22 333 a1 b", "x" * 5000, " lead"]
+       "Ġ Ġx", "é 漢字 漢 字 🙂 🙂", "line one.\nLine two  \n\n  three", "1 22 333 a1 b", "x" * 5000, " lead", "end \n ", "x",
+       "a \xa0b \u2003c \u3000 d", "a\t \nb", "don't 'tis ' s", "b  <|endoftext|>  <|endoftext|>", "тест, тест  тест"]
 
 
 @pytest.mark.parametrize("special_as_text", [False, True])
@@ -26,6 +27,20 @@ def test_ids_equal_the_tokenizers(special_as_text):
             bpe.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_texts_are_cut_only_where_pieces_begin():
+    rng = random.Random(5)
+    texts = ODD + ["".join(rng.choices("ab .,'1\n\t é\u2003 s", k=rng.randint(0, 60))) for _ in range(3000)]
+    begins, ends = {0}, [0]
+    for text in texts:
+        at = ends[-1]
+        for piece in _PIECE.findall(text):
+            begins.add(at)
+            at += len(piece.encode())
+        ends.append(at)
+    cuts = _cuts(np.frombuffer("".join(texts).encode(), np.uint8), np.array(ends[1:]))
+    assert set(ends) <= set(cuts.tolist()) <= begins | {ends[-1]} and len(cuts) > len(begins) / 3
+
+
 def test_every_token_has_one_place(spark):
     rng = random.Random(4)
     texts = [None, *ODD, *(" ".join(rng.choices(["one", "two", "three"], k=rng.randint(1, 4000))) for _ in range(200))]
